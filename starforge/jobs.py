@@ -61,8 +61,13 @@ def _level_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw column: position, type, row count, missing and distinct values."""
-    return prof.column_profile(_raw(spark, data_dir))
+    """Per raw column: position, type, row count, missing and distinct values.
+
+    The preview and the frequency table are on :func:`starforge.plans.explore.explore`.
+    """
+    from starforge.plans.explore import explore
+
+    return explore(_raw(spark, data_dir)).profile
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ only at the very end are incomplete rows (lookup misses included) dropped.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from starforge.operators.profile import duplicate_row_count, shape
 from starforge.operators.sample import assign_share
 from starforge.sources.schemas import CLEAN_MATCHES
 
+log = logging.getLogger(__name__)
+
 TEAM_CUP_LEVEL = "D"
 SIDES = ("winner", "loser")
 
@@ -109,6 +112,9 @@ def preprocess(
     shares = materialize(shares, "shares")
     shapes = shape(raw, "raw").unionByName(shape(clean, "clean"))
     n_dup = duplicate_row_count(clean).first()[0]
+    for row in shapes.collect():
+        log.info("%s rows: %d, columns: %d", row.stage, row.n_rows, row.n_columns)
+    log.info("repeated clean rows: %d", n_dup)
     paths = {}
     if output_dir:
         from starforge.sources.files import write_csv

@@ -9,6 +9,8 @@ in text and ``-1`` in numbers, so one stats row can match several rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from starforge.plans.star import FACT_COLUMNS, FACT_KEYS, FACT_MEASURES, MATCH_I
 from starforge.sources.schemas import COUNTER_NAMES
 from starforge.sources.store import TableStore, materialize
 
+log = logging.getLogger(__name__)
+
 
 def _numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
     staged = materialize(df, name.replace("_", "-"))
@@ -134,13 +138,18 @@ def fact_single_source(src: Sources, dims: dict[str, DataFrame]) -> DataFrame:
     return dense_sequence(keyed, order, "fact_player_match_tk").select(*FACT_COLUMNS)
 
 
-def load_single_source_star(src: Sources, store: TableStore) -> DataFrame:
+def load_single_source_star(src: Sources, store: TableStore, preview_rows: int = 5) -> DataFrame:
     """Drop and recreate the six star tables, write the dimensions and then the
-    fact, and return the six row counts."""
+    fact, log a short readable preview and return the six row counts."""
+    from starforge.plans.reports import preview
+
     store.drop("fact_player_match", *DIMENSIONS)
     dims = {}
     for name, df in build_dimensions(src).items():
         store.overwrite(name, df)
         dims[name] = store.read(name)
     store.overwrite("fact_player_match", fact_single_source(src, dims))
+    tables = {name: store.read(name) for name in STAR_TABLES}
+    for row in preview(tables, preview_rows).collect():
+        log.info("preview: %s", row.asDict())
     return store.row_counts(STAR_TABLES)
