@@ -522,3 +522,13 @@ def stream_match_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stream.run_available(spark)
     return stream.staged(spark)
+
+
+def player_rank_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and date: best rank held, rank points, best rank so far and change."""
+    return reports.player_rank_trajectory(_staging(spark, data_dir))
+
+
+def tournament_round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tournament edition and round: matches, average minutes, five-set share, aces."""
+    return reports.tournament_round_summary(_staging(spark, data_dir))

@@ -194,3 +194,53 @@ def player_serve_profile(staging: DataFrame) -> DataFrame:
         rate(F.col("second_won"), F.col("service_points") - F.col("first_in")).alias("second_won_rate"),
         rate(F.col("break_points_saved"), F.col("break_points_faced")).alias("bp_saved_rate"),
     )
+
+
+def player_rank_trajectory(staging: DataFrame) -> DataFrame:
+    """Per player and tournament start date: the best rank held that day, the
+    highest rank points, the best rank so far and the change from the
+    player's previous dated rank (negative is an improvement).
+
+    Unranked rows (rank 0 or NULL) are left out. Rows are first reduced to
+    one per (player, date) by a partial aggregation, so the per-player window
+    only sees one row per date however many matches a player has.
+    """
+    from pyspark.sql import Window
+
+    ranked = staging.where(
+        F.col("player_id").isNotNull() & F.col("date").isNotNull() & (F.col("rank") > 0)
+    )
+    daily = ranked.groupBy("player_id", "date").agg(
+        F.min("rank").alias("rank"), F.max("rank_points").alias("rank_points")
+    )
+    by_date = Window.partitionBy("player_id").orderBy("date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        "player_id",
+        "date",
+        "rank",
+        "rank_points",
+        F.min("rank").over(so_far).alias("best_rank_to_date"),
+        (F.col("rank") - F.lag("rank").over(by_date)).alias("rank_change"),
+    )
+
+
+def tournament_round_summary(staging: DataFrame) -> DataFrame:
+    """Per tournament edition and round: matches (one winner row each), average
+    match minutes, the share of best-of-five matches and all aces served."""
+    rows = staging.where(F.col("tournament_id").isNotNull())
+    winner = F.col("is_winner") == 1
+    agg = rows.groupBy("tournament_id", "round").agg(
+        F.sum(F.when(winner, 1).otherwise(0)).cast("long").alias("matches"),
+        F.avg(F.when(winner, F.col("minutes"))).alias("avg_minutes"),
+        F.sum(F.when(winner & (F.col("best_of") == 5), 1).otherwise(0)).alias("_five"),
+        _sum0("ace").alias("aces"),
+    )
+    return agg.select(
+        "tournament_id",
+        "round",
+        "matches",
+        "avg_minutes",
+        F.when(F.col("matches") > 0, F.col("_five") / F.col("matches")).alias("best_of_5_share"),
+        "aces",
+    )
