@@ -132,10 +132,10 @@ def fact_rows(src: Sources, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def fact_single_source(src: Sources, dims: dict[str, DataFrame]) -> DataFrame:
-    keyed = materialize(fact_rows(src, dims), "fact-single-source")
     head = ["date_tk", "tournament_tk", "match_num", "player_tk"]
     order = head + [c for c in [*FACT_KEYS, *FACT_MEASURES] if c not in head]
-    return dense_sequence(keyed, order, "fact_player_match_tk").select(*FACT_COLUMNS)
+    keyed = fact_rows(src, dims)
+    return dense_sequence(keyed, order, "fact_player_match_tk", small_table_rows=0).select(*FACT_COLUMNS)
 
 
 def load_single_source_star(src: Sources, store: TableStore, preview_rows: int = 5) -> DataFrame:
