@@ -68,6 +68,18 @@ class TableStore:
         target = self.spark.table(self.qualified(name))
         df.select(*target.columns).write.insertInto(self.qualified(name), overwrite=False)
 
+    def insert_select(self, name: str, df: DataFrame) -> int:
+        """Append the rows of a query to a table and return how many were written.
+
+        The count is observed while the rows are written, so the query runs once.
+        """
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
+
+        observation = Observation(f"insert_{name}")
+        self.append(name, df.observe(observation, F.count(F.lit(1)).alias("rows")))
+        return int(observation.get["rows"])
+
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a table's contents (creating it when absent)."""
         df.write.mode("overwrite").format("parquet").saveAsTable(self.qualified(name))
