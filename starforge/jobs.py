@@ -294,14 +294,16 @@ def join_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     match = read_table(spark, data_dir, "db_match").select("id", "tournament_fk", "match_num")
-    return dense_sequence(match, ["tournament_fk", "match_num", "id"], "seq").select("id", "seq")
+    return dense_sequence(match, ["tournament_fk", "match_num", "id"], "seq", stable_input=True).select("id", "seq")
 
 
 # ----------------------------------------------------------------- relational
 
 
 def _relational(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return relational.build_relational(_batch(spark, data_dir), read_table(spark, data_dir, "country_stats"))
+    return relational.build_relational(
+        _batch(spark, data_dir), read_table(spark, data_dir, "country_stats"), stable_input=True
+    )
 
 
 def rel_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,16 +323,19 @@ def rel_player(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rel_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    return relational.rel_match(relational.numbered_matches(_batch(spark, data_dir)))
+    return relational.rel_match(relational.numbered_matches(_batch(spark, data_dir), stable_input=True))
 
 
 def rel_player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return relational.rel_player_match_stats(relational.numbered_matches(_batch(spark, data_dir)))
+    return relational.rel_player_match_stats(relational.numbered_matches(_batch(spark, data_dir), stable_input=True))
 
 
 def load_relational_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     load = relational.load_relational(
-        _batch(spark, data_dir), read_table(spark, data_dir, "country_stats"), new_store(spark, "relational")
+        _batch(spark, data_dir),
+        read_table(spark, data_dir, "country_stats"),
+        new_store(spark, "relational"),
+        stable_input=True,
     )
     return load.counts
 

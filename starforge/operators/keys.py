@@ -34,6 +34,7 @@ def dense_sequence(
     name: str = "seq",
     start: int = 1,
     small_table_rows: int = SMALL_TABLE_ROWS,
+    stable_input: bool = False,
 ) -> DataFrame:
     """Add ``name`` numbering the rows ``start..start+n-1`` in ``order``.
 
@@ -46,10 +47,17 @@ def dense_sequence(
     When a count proves ``df`` has at most ``small_table_rows`` rows, a plain
     ``row_number()`` window numbers it in one task instead; pass a staged
     ``df`` so that the count does not recompute an expensive plan.
+
+    The salt that spreads equal keys is a row position, so it must be taken
+    from input that reads back identically when a task is retried. Unless
+    ``stable_input`` says ``df`` already is stored rows (a file scan or a
+    staged table), the rows are staged first.
     """
     keys = [_as_order(c) for c in order]
     if small_table_rows and df.count() <= small_table_rows:
         return df.withColumn(name, (F.row_number().over(Window.orderBy(*keys)) + F.lit(start - 1)).cast("long"))
+    if not stable_input:
+        df = materialize(df, "sequence-input")
     salted = df.withColumn(_SALT, F.monotonically_increasing_id())
     ranged = (
         salted.repartitionByRange(*keys, F.col(_SALT))

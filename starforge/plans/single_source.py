@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 def _numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
     staged = materialize(df, name.replace("_", "-"))
     rest = [c for c in staged.columns if c not in order]
-    return dense_sequence(staged, [*order, *rest], name)
+    return dense_sequence(staged, [*order, *rest], name, stable_input=True)
 
 
 def dim_player(src: Sources) -> DataFrame:

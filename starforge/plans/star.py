@@ -210,7 +210,7 @@ def dim_player(src: Sources) -> DataFrame:
         candidates, ["player_id"], ["_pick"], ["name", "hand", "height", "country_name", "region"]
     )
     chosen = materialize(chosen, "dim-player")
-    numbered = dense_sequence(chosen, ["player_id", "name"], "player_tk")
+    numbered = dense_sequence(chosen, ["player_id", "name"], "player_tk", stable_input=True)
     return numbered.select("player_tk", "player_id", "name", "hand", "height", "country_name", "region")
 
 
@@ -250,7 +250,7 @@ def dim_tournament(src: Sources) -> DataFrame:
     )
     attrs = ["name", "surface", "draw_size", "level", "city", "country_name", "region"]
     chosen = materialize(first_per_key(candidates, ["tournament_id"], ["_pick"], attrs), "dim-tournament")
-    numbered = dense_sequence(chosen, ["tournament_id", "name"], "tournament_tk")
+    numbered = dense_sequence(chosen, ["tournament_id", "name"], "tournament_tk", stable_input=True)
     return numbered.select("tournament_tk", "tournament_id", *attrs)
 
 
@@ -280,7 +280,7 @@ def dim_country(src: Sources) -> DataFrame:
         candidates, ["name"], ["_source", "country_id", "population", "region"], ["country_id", "population", "region"]
     )
     chosen = materialize(chosen, "dim-country")
-    numbered = dense_sequence(chosen, ["name"], "country_tk")
+    numbered = dense_sequence(chosen, ["name"], "country_tk", stable_input=True)
     return numbered.select("country_tk", "country_id", "name", "population", "region")
 
 
@@ -290,7 +290,7 @@ def dim_date(src: Sources) -> DataFrame:
         src.batch.select(iso_date("tourney_date").alias("date"))
     )
     distinct = materialize(dates.where(F.col("date").isNotNull()).distinct(), "dim-date")
-    numbered = dense_sequence(distinct, ["date"], "date_tk")
+    numbered = dense_sequence(distinct, ["date"], "date_tk", stable_input=True)
     parts = date_parts("date")
     return numbered.select("date_tk", "date", *[v.alias(k) for k, v in parts.items()])
 
@@ -313,7 +313,7 @@ def match_info_rows(src: Sources) -> DataFrame:
 def dim_match_info(src: Sources) -> DataFrame:
     """Distinct attribute combinations (NULL equal to NULL) with a dense key."""
     distinct = materialize(match_info_rows(src).distinct(), "dim-match-info")
-    numbered = dense_sequence(distinct, MATCH_INFO_ORDER, "match_info_tk")
+    numbered = dense_sequence(distinct, MATCH_INFO_ORDER, "match_info_tk", stable_input=True)
     return numbered.select("match_info_tk", *MATCH_INFO_COLUMNS)
 
 
