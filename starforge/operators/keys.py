@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.lookup import at_most
 from starforge.sources.store import materialize
 
 _PART = "_sf_part"
@@ -54,7 +55,7 @@ def dense_sequence(
     staged table), the rows are staged first.
     """
     keys = [_as_order(c) for c in order]
-    if small_table_rows and df.count() <= small_table_rows:
+    if small_table_rows and at_most(df, small_table_rows):
         return df.withColumn(name, (F.row_number().over(Window.orderBy(*keys)) + F.lit(start - 1)).cast("long"))
     if not stable_input:
         df = materialize(df, "sequence-input")

@@ -38,9 +38,18 @@ def checked_lookup(lookup: DataFrame, key: str, row_limit: int = BROADCAST_ROW_L
     return F.broadcast(lookup) if stats.n <= row_limit else lookup
 
 
+def at_most(df: DataFrame, rows: int) -> bool:
+    """True when a count proves ``df`` has at most ``rows`` rows.
+
+    Meant for stored or small inputs: on Parquet a count reads only row-group
+    metadata, while a ``limit`` would gather rows from every task into one.
+    """
+    return df.count() <= rows
+
+
 def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` when a count proves it has at most ``row_limit`` rows."""
-    return F.broadcast(df) if df.count() <= row_limit else df
+    return F.broadcast(df) if at_most(df, row_limit) else df
 
 
 def lookup_columns(
