@@ -44,6 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # SparkContext appends a unique sub-folder; stage beside it.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.startswith("local"):
+        # A local session has one machine, so a fresh local folder is shared by all its tasks.
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder that all executors share"
     )

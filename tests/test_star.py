@@ -149,3 +149,20 @@ def test_empty_sources_give_empty_tables(spark):
     dims = star.build_dimensions(empty)
     assert all(df.count() == 0 for df in dims.values())
     assert star.fact_player_match(empty, dims).count() == 0
+
+
+def test_star_does_not_depend_on_shuffle_partitions(spark, sf001):
+    src = star.Sources.of(read_database(spark, sf001), read_table(spark, sf001, "match_batch"))
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            dims = star.build_dimensions(src)
+            fact = star.fact_player_match(src, dims)
+            results.append(
+                {name: sorted(map(tuple, df.collect()), key=repr) for name, df in {**dims, "fact": fact}.items()}
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
