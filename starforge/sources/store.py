@@ -20,6 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.session import checkpoint_root
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer partitions than the
+    session has cores (as after reading one file with a single row group).
+
+    Worth it only before work that multiplies rows, such as one row per
+    column; an input already split at least that finely is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` to a new Parquet folder under the checkpoint root and read it back."""
     spark = df.sparkSession
