@@ -345,9 +345,10 @@ def number_facts(keyed: DataFrame) -> DataFrame:
     broken by the remaining columns in stored order."""
     head = ["date_tk", "tournament_tk", "match_num", "player_tk"]
     order = head + [c for c in [*FACT_KEYS, *FACT_MEASURES] if c not in head]
-    # The fact grows with the data: always number it in parallel, which also
-    # stages the keyed rows once instead of computing the joins twice.
-    numbered = dense_sequence(keyed, order, "fact_player_match_tk", small_table_rows=0)
+    # Stage the keyed rows once: the size check then reads stored rows, and a
+    # large fact is numbered in parallel from them without redoing its joins.
+    staged = materialize(keyed, "fact-keyed")
+    numbered = dense_sequence(staged, order, "fact_player_match_tk", stable_input=True)
     return numbered.select(*FACT_COLUMNS)
 
 
