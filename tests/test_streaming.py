@@ -49,3 +49,27 @@ def test_stream_reads_a_single_file_table(spark, sf001):
     got = Counter(map(tuple, stream.staged(spark).collect()))
     expected = Counter(map(tuple, wide_staging_rows(read_table(spark, sf001, "match_batch")).collect()))
     assert got == expected
+
+
+def test_a_running_stream_stopped_midway_resumes_without_loss(spark, sf001):
+    import time
+
+    batch = read_table(spark, sf001, "match_batch")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    rows = batch.collect()
+    for i in range(6):
+        table = spark.createDataFrame(rows[i::6], MATCH_BATCH).toArrow()
+        pq.write_table(table, os.path.join(landing, f"part{i}.parquet"))
+    stream = StagingStream(
+        source=landing, sink=os.path.join(work, "staged"), checkpoint=os.path.join(work, "ckpt"), max_files_per_trigger=1
+    )
+    query = stream.start(spark, available_now=False, processing_time="1 second")
+    deadline = time.time() + 60
+    while time.time() < deadline and not query.recentProgress:
+        time.sleep(0.5)
+    query.stop()  # stopped while files are still waiting
+    stream.run_available(spark)
+    got = as_bag(stream.staged(spark).collect())
+    assert got == as_bag(wide_staging_rows(batch).collect())
