@@ -72,3 +72,21 @@ def test_opponent_of_null_comparison_gives_winner(spark):
     df = spark.createDataFrame([(1, 1, 2), (2, 1, 2), (None, 1, 2), (1, None, 2)], "p long, w long, l long")
     out = [r.o for r in df.select(opponent_of("p", "w", "l").alias("o")).collect()]
     assert out == [2, 1, 1, None]
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.integers(min_value=-10**6, max_value=10**6).map(str),
+            st.floats(allow_nan=True, allow_infinity=True, width=32).map(str),
+            st.text(alphabet="0123456789. eE-+WCQabc", max_size=8),
+        ),
+        min_size=1,
+        max_size=10,
+    )
+)
+def test_seed_text_is_idempotent(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    for r in df.select(seed_text("s").alias("once"), seed_text(seed_text("s")).alias("twice")).collect():
+        assert r.once == r.twice
