@@ -103,13 +103,13 @@ def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 100_00
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill missing values of each column with that column's exact median over ``df``.
 
-    The medians form a one-row table that is cross-joined by broadcast.
+    The medians are one scalar subquery (a struct of all of them): computed
+    in one pass, then used as constants.
     """
-    medians = exact_medians(df, columns).select(*[F.col(c).alias(f"_median_{c}") for c in columns])
-    filled = df.crossJoin(F.broadcast(medians))
-    return filled.select(
+    medians = exact_medians(df, columns).select(F.struct(*[F.col(c) for c in columns]).alias("m")).scalar()
+    return df.select(
         *[
-            F.when(missing(df, c), F.col(f"_median_{c}")).otherwise(F.col(c)).alias(c)
+            F.when(missing(df, c), medians.getField(c)).otherwise(F.col(c)).alias(c)
             if c in columns
             else F.col(c)
             for c in df.columns

@@ -102,7 +102,9 @@ WITH dim_player AS (
     LEFT JOIN db_country c ON p.country_fk = c.id
     ) UNION ALL SELECT * FROM (
     WITH sides AS (
-        SELECT b.*, s.is_winner FROM match_batch b CROSS JOIN (VALUES (1), (0)) s(is_winner)
+        SELECT b.*, 1 AS is_winner FROM match_batch b
+        UNION ALL
+        SELECT b.*, 0 AS is_winner FROM match_batch b
     )
     SELECT CAST(tourney_date AS DATE) AS date,
            CASE WHEN is_winner = 1 THEN winner_id ELSE loser_id END AS player_id,
@@ -147,7 +149,7 @@ WITH dim_player AS (
            date_tk, player_tk, opponent_player_tk, tournament_tk, country_tk, match_info_tk, is_winner, match_num, ace, double_fault, service_points, first_in, first_won, second_won, service_games, break_points_saved, break_points_faced, rank_points, minutes
     FROM keyed
 )
-SELECT k.key_column, k.n_null, n.n_rows
+SELECT k.key_column, k.n_null, (SELECT count(*) FROM fact_player_match) AS n_rows
 FROM (
     SELECT 'date_tk' AS key_column, count(*) FILTER (WHERE date_tk IS NULL) AS n_null FROM fact_player_match
     UNION ALL SELECT 'player_tk', count(*) FILTER (WHERE player_tk IS NULL) FROM fact_player_match
@@ -155,4 +157,4 @@ FROM (
     UNION ALL SELECT 'tournament_tk', count(*) FILTER (WHERE tournament_tk IS NULL) FROM fact_player_match
     UNION ALL SELECT 'country_tk', count(*) FILTER (WHERE country_tk IS NULL) FROM fact_player_match
     UNION ALL SELECT 'match_info_tk', count(*) FILTER (WHERE match_info_tk IS NULL) FROM fact_player_match
-) k, (SELECT count(*) AS n_rows FROM fact_player_match) n
+) k

@@ -1,6 +1,8 @@
 -- Fact staging rows from the cleaned batch: a winner row and a loser row per match.
 WITH sides AS (
-    SELECT b.*, s.is_winner FROM match_batch b CROSS JOIN (VALUES (1), (0)) s(is_winner)
+    SELECT b.*, 1 AS is_winner FROM match_batch b
+    UNION ALL
+    SELECT b.*, 0 AS is_winner FROM match_batch b
 )
 SELECT CAST(tourney_date AS DATE) AS date,
        CASE WHEN is_winner = 1 THEN winner_id ELSE loser_id END AS player_id,

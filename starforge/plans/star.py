@@ -373,7 +373,5 @@ def build_dimensions(src: Sources, stage=None) -> dict[str, DataFrame]:
 def expected_fact_rows(src: Sources) -> DataFrame:
     """One row, ``expected``: two fact rows for every database and batch match."""
     db = src.match.agg(F.count(F.lit(1)).alias("n"))
-    batch = src.batch.agg(F.count(F.lit(1)).alias("n"))
-    return db.crossJoin(batch.withColumnRenamed("n", "b")).select(
-        (2 * (F.col("n") + F.col("b"))).cast("long").alias("expected")
-    )
+    batch = src.batch.agg(F.count(F.lit(1)).alias("b"))
+    return db.select((2 * (F.col("n") + batch.scalar())).cast("long").alias("expected"))
