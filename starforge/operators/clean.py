@@ -69,20 +69,39 @@ def drop_incomplete_rows(df: DataFrame, subset: Sequence[str] | None = None) ->
     return df.where(condition)
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row holding the exact median of each column (NULL and NaN ignored).
-
-    The median interpolates between the two middle values when their number
-    is even. Spark's exact percentile keeps one counter per distinct value,
-    which suits low-cardinality measures such as heights; use
-    :func:`approx_medians` for high-cardinality columns.
+def exact_median(df: DataFrame, column: str) -> DataFrame:
+    """One row, ``median``: the exact median of ``column`` (NULL and NaN ignored).
+
+    The middle value, or the mean of the two middle values when their number
+    is even; NULL without values. Present values are counted per distinct
+    value (combined map-side), the counts are added up in value order with a
+    distributed running total, and the one or two values that hold the middle
+    positions are picked. No task ever holds more than its share of distinct
+    values, however many there are.
     """
-    return df.agg(
-        *[
-            F.median(F.when(~missing(df, c), F.col(c)).cast("double")).alias(c)
-            for c in columns
-        ]
+    from starforge.operators.keys import running_total
+    from starforge.sources.store import materialize
+
+    value = F.col(column).cast("double")
+    counts = df.where(~missing(df, column)).groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(counts, "median-counts")
+    total = counts.agg(F.sum("_n")).scalar()
+    low, high = F.floor((total - 1) / 2), F.floor(total / 2)
+    ranked = running_total(counts, ["_v"], "_n", "_upto", stable_input=True)
+
+    def holds(k):
+        return (F.col("_upto") - F.col("_n") <= k) & (k < F.col("_upto"))
+
+    picked = ranked.agg(
+        F.max(F.when(holds(low), F.col("_v"))).alias("_low"), F.max(F.when(holds(high), F.col("_v"))).alias("_high")
     )
+    return picked.select(((F.col("_low") + F.col("_high")) / 2).alias("median"))
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row holding the exact median of each column, see :func:`exact_median`."""
+    one = df.sparkSession.range(1)
+    return one.select(*[exact_median(df, c).scalar().alias(c) for c in columns])
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 100_000) -> DataFrame:

@@ -105,3 +105,43 @@ def first_per_key(
     kept = [F.col(c).alias(f"_v{i}") for i, c in enumerate(columns)]
     best = df.groupBy(*keys).agg(F.min(F.struct(*order_fields, *kept)).alias("_first"))
     return best.select(*keys, *[F.col(f"_first._v{i}").alias(c) for i, c in enumerate(columns)])
+
+
+def running_total(
+    df: DataFrame,
+    order: Sequence,
+    weight: str,
+    name: str = "running_total",
+    small_table_rows: int = SMALL_TABLE_ROWS,
+    stable_input: bool = False,
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over every row up to and including
+    this one in ``order`` (ascending, NULLs first; ties in an unspecified order).
+
+    Works like :func:`dense_sequence`: rows are range-partitioned on the order
+    (ties spread by a salt), each partition adds up its own rows, and a table
+    with one row per partition supplies what the earlier partitions hold.
+    """
+    keys = [_as_order(c) for c in order]
+    w = F.col(weight)
+    if small_table_rows and at_most(df, small_table_rows):
+        return df.withColumn(name, F.sum(w).over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if not stable_input:
+        df = materialize(df, "running-total-input")
+    salted = df.withColumn(_SALT, F.monotonically_increasing_id())
+    ranged = materialize(
+        salted.repartitionByRange(*keys, F.col(_SALT)).withColumn(_PART, F.spark_partition_id()), "running-total"
+    )
+    sums = ranged.groupBy(_PART).agg(F.sum(w).alias("_w"))
+    # One row per partition: bounded by the shuffle partition count, not the data.
+    offsets = sums.select(
+        _PART,
+        F.coalesce(
+            F.sum("_w").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_sf_offset"),
+    )
+    within = F.sum(w).over(
+        Window.partitionBy(_PART).orderBy(*keys, F.col(_SALT)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    out = ranged.join(F.broadcast(offsets), _PART).withColumn(name, F.col("_sf_offset") + within)
+    return out.drop(_PART, _SALT, "_sf_offset")

@@ -98,3 +98,22 @@ def test_empty_input_keeps_schema(spark, lookups):
     out = clean_matches(raw, *lookups)
     assert out.count() == 0
     assert len(out.columns) == 49
+
+
+def test_exact_median_on_many_distinct_values_matches_brute_force(spark):
+    import statistics
+
+    from starforge.operators.clean import exact_median
+    from starforge.operators.keys import running_total
+
+    values = [((i * 7919) % 1013) / 4.0 for i in range(1200)] + [None, float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    present = [v for v in values if v is not None and v == v]
+    assert exact_median(df, "x").first().median == statistics.median(present)
+    odd = spark.createDataFrame([(v,) for v in present[:-1]], "x double")
+    assert exact_median(odd, "x").first().median == statistics.median(present[:-1])
+    # the distributed running total agrees with the single-task one
+    weights = spark.createDataFrame([(i % 37, i % 5 + 1) for i in range(900)], "k int, w int")
+    one = {(r.k, r.t) for r in running_total(weights.groupBy("k").sum("w").withColumnRenamed("sum(w)", "w"), ["k"], "w", "t").collect()}
+    many = {(r.k, r.t) for r in running_total(weights.groupBy("k").sum("w").withColumnRenamed("sum(w)", "w"), ["k"], "w", "t", small_table_rows=0).collect()}
+    assert one == many
