@@ -471,10 +471,10 @@ _DB_FOREIGN_KEYS = [
 
 
 def _stored_database(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {stored: read_table(spark, data_dir, stored) for stored in relational_names()}
+    return {stored: read_table(spark, data_dir, stored) for stored in _database_table_names()}
 
 
-def relational_names() -> list[str]:
+def _database_table_names() -> list[str]:
     from starforge.sources.schemas import DATABASE_TABLES
 
     return list(DATABASE_TABLES.values())

@@ -27,7 +27,7 @@ from starforge.functions.text import seed_text, title_name, trim_spaces
 from starforge.operators.joins import key_lookup, null_safe_key_join
 from starforge.operators.keys import dense_sequence, first_per_key
 from starforge.operators.lookup import bounded_broadcast
-from starforge.operators.reshape import stack_distinct, union_all, unpivot_roles
+from starforge.operators.reshape import stack_distinct, unpivot_roles
 from starforge.plans.matches import match_order
 from starforge.sources.schemas import COUNTER_CODES, COUNTER_NAMES, DATABASE_TABLES, INPUT_TABLES, STAGING_ROWS
 from starforge.sources.store import materialize
