@@ -139,16 +139,22 @@ def fact_single_source(src: Sources, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_single_source_star(src: Sources, store: TableStore, preview_rows: int = 5) -> DataFrame:
-    """Drop and recreate the six star tables, write the dimensions and then the
-    fact, log a short readable preview and return the six row counts."""
+    """Rebuild the six star tables in ``store``: each is written to new files
+    first; then the old tables are dropped (fact first) and the dimensions and
+    the fact are registered over the new files. A short readable preview is
+    logged and the six row counts are returned.
+    """
     from starforge.plans.reports import preview
 
-    store.drop("fact_player_match", *DIMENSIONS)
+    staged = {}
     dims = {}
     for name, df in build_dimensions(src).items():
-        store.overwrite(name, df)
-        dims[name] = store.read(name)
-    store.overwrite("fact_player_match", fact_single_source(src, dims))
+        staged[name] = store.stage(name, df)
+        dims[name] = store.spark.read.parquet(staged[name])
+    staged["fact_player_match"] = store.stage("fact_player_match", fact_single_source(src, dims))
+    store.drop("fact_player_match", *DIMENSIONS)
+    for name in [*DIMENSIONS, "fact_player_match"]:
+        store.register(name, staged[name])
     tables = {name: store.read(name) for name in STAR_TABLES}
     for row in preview(tables, preview_rows).collect():
         log.info("preview: %s", row.asDict())
