@@ -11,7 +11,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starforge.operators.clean import (
     drop_incomplete_rows,
@@ -119,8 +118,8 @@ def preprocess(
     if output_dir:
         from starforge.sources.files import write_csv
 
-        for share in ("20", "80"):
-            path = f"{output_dir.rstrip('/')}/matches_{share}"
-            write_csv(shares.where(F.col("share") == share).drop("share"), path)
-            paths[share] = path
+        # One pass writes both shares, each into its own folder (share=20, share=80).
+        root = f"{output_dir.rstrip('/')}/matches"
+        write_csv(shares, root, partition_by=["share"])
+        paths = {share: f"{root}/share={share}" for share in ("20", "80")}
     return Preprocessed(shares, shapes, n_dup, paths)
