@@ -116,7 +116,7 @@ def in_training_order(
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     firsts = counts.select("part", before.alias("first"))
     total = stored.count()
-    slotted = stored.join(firsts, "part").withColumn("slot", training_slot(F.col("first") + F.col("position"), total, key))
+    slotted = stored.join(F.broadcast(firsts), "part").withColumn("slot", training_slot(F.col("first") + F.col("position"), total, key))
     shards = max(1, -(-total // shard_slots))
     return (
         slotted.withColumn("shard", F.floor(F.col("slot") / shard_slots))
