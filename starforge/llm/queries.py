@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import exact_dedup, harmonic_packing, source_mixing, training_order
+from starforge.llm import (
+    exact_dedup,
+    harmonic_packing,
+    line_dedup,
+    minhash_dedup,
+    source_mixing,
+    training_order,
+    vector_dedup,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +43,18 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus as fixed-length token sequences in training order."""
     return training_order.in_training_order(_documents(spark, data_dir))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to, on two-word shingles."""
+    return minhash_dedup.near_duplicates(_documents(spark, data_dir), width=2)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near copies and the group it belongs to."""
+    return vector_dedup.vector_links(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def lines_seen_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the blocks of lines that it shares with an earlier document."""
+    return line_dedup.drop_shared_lines(_documents(spark, data_dir))
