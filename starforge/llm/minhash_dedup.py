@@ -8,9 +8,9 @@ meets under an equal key. Pairs that meet are confirmed on their full
 sets of word shingles.
 
 Documents with equal sets are joined first and go on as one. Pairs inside a key are not
-all listed: every member is first compared with the smallest id of its key. Only keys
-whose members then still belong to several groups are looked at again, and only between groups,
-so a key with very many near copies costs one pair per member and no link between groups is lost.
+all listed: in a few rounds every member is compared with one drawn member of its key. Keys
+whose members then still belong to several groups are compared in full, but only between groups.
+So a key with very many near copies costs a few pairs per member, and no link between groups is lost.
 
 An absent or empty text, or one without words, is linked with nothing. Rows
 that repeat an id count as one document; a row without an id is linked with nothing.
@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,8 +36,10 @@ SIMILARITY = 0.8
 CHUNKS = 6
 CHUNK_SLOTS = 5
 SLOTS = CHUNKS * CHUNK_SLOTS
-# Pairs at the similarity threshold differ in a fifth of their slots on average, and in over half with a chance below 1e-4.
-MOST_DIFFERING = SLOTS // 2
+# 64-bit words of a document's parity sketch.
+SKETCH_WORDS = 32
+# Rounds in which the members of a key are compared with one of them only.
+STAR_ROUNDS = 3
 
 
 def _signature_batches(width: int):
@@ -48,9 +52,12 @@ def _signature_batches(width: int):
         key_names = mix(np.arange(1, SLOTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         for rows, texts in text_blocks(batches, 1):
             sizes, digests, slots = [], [], np.zeros((len(texts), SLOTS), np.uint64)
+            sketches = np.zeros((len(texts), SKETCH_WORDS), np.int64)
             for i, shingles in enumerate(shingle_sets(texts, width)):
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+                flipped = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
+                sketches[i] = np.packbits((flipped % 2).astype(np.uint8)).view(np.int64)
                 if len(shingles):
                     parts = range(0, len(shingles), 8192)
                     least = [((shingles[None, p : p + 8192] ^ flips) * factors).min(1) for p in parts]
@@ -63,35 +70,44 @@ def _signature_batches(width: int):
                     if slot != k:
                         packed = (packed << np.uint64(16)) | slots[:, slot]
                 keys[:, k] = mix(packed ^ key_names[k])
-            offsets = pa.array(np.arange(0, SLOTS * len(texts) + 1, SLOTS, dtype=np.int32))
+
+            def lists(table: np.ndarray) -> pa.ListArray:
+                offsets = np.arange(0, table.size + 1, table.shape[1], dtype=np.int32)
+                return pa.ListArray.from_arrays(pa.array(offsets), pa.array(table.ravel()))
+
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
-                    pa.ListArray.from_arrays(offsets, pa.array(slots.ravel().astype(np.int32))),
-                    pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64).ravel())),
+                    lists(sketches),
+                    lists(keys.view(np.int64)),
                 ],
-                ["id", "n_shingles", "digest", "slots", "keys"],
+                ["id", "n_shingles", "digest", "sketch", "keys"],
             )
 
     return run
 
 
 def signatures(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS) -> DataFrame:
-    """Per row: ``id``, ``n_shingles``, a ``digest`` of the whole set, the signature's ``slots`` and its index ``keys``."""
+    """Per row: ``id``, ``n_shingles``, a ``digest`` of the whole set, a parity ``sketch`` of it and the signature's index ``keys``."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_signature_batches(width), f"id {kind}, n_shingles long, digest binary, slots array<int>, keys array<long>")
+    return rows.mapInArrow(_signature_batches(width), f"id {kind}, n_shingles long, digest binary, sketch array<long>, keys array<long>")
+
 
+def _may_link(a: Column, b: Column, similarity: float) -> Column:
+    """False only for documents (n_shingles, sketch) that cannot reach the similarity.
 
-def _alike(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose set sizes and signatures allow the similarity."""
-    side = signed.select("id", "n_shingles", "slots")
-    both = pairs.join(side.toDF("a", "size_a", "slots_a"), "a").join(side.toDF("b", "size_b", "slots_b"), "b")
-    differing = F.size(F.filter(F.zip_with("slots_a", "slots_b", lambda x, y: x != y), lambda x: x))
-    sizes = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b") - 1e-6
-    return both.where(sizes & (differing <= MOST_DIFFERING)).select("a", "b")
+    A sketch has a bit for each hash value, flipped once for each shingle that has it. So two
+    sketches never differ in more bits than the sets have shingles that only one of them holds, and linked
+    sets have few of those.
+    """
+    sizes = a["n_shingles"] + b["n_shingles"]
+    differing = reduce(add, [F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)])
+    smaller, larger = F.least(a["n_shingles"], b["n_shingles"]), F.greatest(a["n_shingles"], b["n_shingles"])
+    near = 1e-6
+    return (smaller >= similarity * larger - near) & (differing <= (1 - similarity) / (1 + similarity) * sizes + near)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -116,6 +132,30 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float)
     return texts.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, id, traits, group) with the group that the links found so far give each member."""
+    groups = connected_components(links, "a", "b")
+    return materialize(members.join(groups, "id", "left").select("key", "id", "traits", F.coalesce("component", "id").alias("group")), "key-groups")
+
+
+def _star_pairs(grouped: DataFrame, turn: int, similarity: float) -> DataFrame:
+    """Each member with one member of its key that stands in another group, the same one for all; another one each turn."""
+    heads = grouped.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "group", "traits")).alias("head"))
+    apart = F.col("group") != F.col("head.group")
+    pairs = grouped.join(heads, "key").where(apart & _may_link(F.col("traits"), F.col("head.traits"), similarity))
+    return pairs.select(F.greatest("id", "head.id").alias("a"), F.least("id", "head.id").alias("b")).distinct()
+
+
+def _pairs_across(grouped: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of members of a key that still stand in different groups and may be linked."""
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first != last")
+    apart = grouped.join(mixed.select("key", "first"), "key")
+    stray = apart.where("group != first").select("key", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("traits").alias("traits_a"))
+    every = apart.select("key", F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("traits").alias("traits_b"), "first")
+    differ = (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("first")) | (F.col("b") < F.col("a")))
+    return stray.join(every, "key").where(differ & _may_link(F.col("traits_a"), F.col("traits_b"), similarity)).select("a", "b").distinct()
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -126,33 +166,25 @@ def near_duplicates(
     equal = with_words.groupBy("digest").agg(F.min("id").alias("first"))
     single = materialize(
         with_words.join(equal.select(F.col("digest").alias("of"), "first"), (F.col("digest") == F.col("of")) & (F.col("id") == F.col("first")))
-        .select("id", "n_shingles", "slots", "keys"),
+        .select("id", "n_shingles", "sketch", "keys"),
         "distinct-sets",
     )
     indexed = single.select("id", F.explode("keys").alias("key"))
-    heads = indexed.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head != last")
-    starred = indexed.join(heads.select("key", "head"), "key").where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
-    links = materialize(_confirmed(_alike(starred, single, similarity), texts, width, similarity), "links")
+    shared = indexed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    traits = single.select("id", F.struct("n_shingles", "sketch").alias("traits"))
+    members = materialize(indexed.join(shared.select("key"), "key", "left_semi").join(traits, "id"), "key-members")
+    # Only documents that share a key are compared, so only their texts are shuffled again.
+    texts = materialize(texts.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
-    # Keys whose members are not yet one group: compare across groups.
-    groups = connected_components(links, "a", "b")
-    member = materialize(
-        indexed.join(heads.select("key"), "key", "left_semi").join(groups, "id", "left").select("key", "id", _group()), "key-members"
-    )
-    mixed = member.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first != last")
-    apart = member.join(mixed.select("key", "first"), "key")
-    stray = apart.where("group != first").select("key", F.col("id").alias("a"), F.col("group").alias("group_a"))
-    every = apart.select("key", F.col("id").alias("b"), F.col("group").alias("group_b"), "first")
-    across = (
-        stray.join(every, "key")
-        .where((F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("first")) | (F.col("b") < F.col("a"))))
-        .select("a", "b")
-        .distinct()
-        .join(starred, ["a", "b"], "left_anti")
-    )
-    more = materialize(_confirmed(_alike(across, single, similarity), texts, width, similarity), "links")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return _confirmed(pairs, texts, width, similarity)
 
-    groups = connected_components(links.union(more), "a", "b")
+    links = materialize(confirmed(_star_pairs(members.withColumn("group", F.col("id")), 0, similarity)), "links")
+    for turn in range(1, STAR_ROUNDS):
+        links = materialize(links.union(confirmed(_star_pairs(_grouped(members, links), turn, similarity))), "links")
+    links = materialize(links.union(confirmed(_pairs_across(_grouped(members, links), similarity))), "links")
+
+    groups = connected_components(links, "a", "b")
     classes = equal.join(groups, F.col("first") == F.col("id"), "left").select(
         F.col("digest").alias("of"), F.coalesce("component", "first").alias("component")
     )
@@ -166,10 +198,6 @@ def near_duplicates(
     )
 
 
-def _group() -> Column:
-    return F.coalesce("component", "id").alias("group")
-
-
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The rows of ``docs``, all columns, without those linked to a smaller id."""
     gone = near_duplicates(docs, id_col, text, **options).where("not kept").select(F.col(id_col).alias("id")).distinct()
