@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
@@ -10,7 +10,9 @@ from starforge.llm import (
     harmonic_packing,
     line_dedup,
     minhash_dedup,
+    repeated_passages,
     source_mixing,
+    toxicity,
     training_order,
     vector_dedup,
 )
@@ -58,3 +60,22 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_seen_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the blocks of lines that it shares with an earlier document."""
     return line_dedup.drop_shared_lines(_documents(spark, data_dir))
+
+
+def _remainder(of: int) -> Column:
+    """A fixed split of documents by the checksum of their id written as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def toxic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a third of the documents is held out of learning."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(_remainder(3) != 1)
+    scores = toxicity.toxicity(docs, toxicity.train(docs, labels))
+    return scores.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def passages_seen_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier one holds already, and a checksum of what is left."""
+    left = repeated_passages.drop_repeated_passages(_documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
