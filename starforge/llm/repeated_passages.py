@@ -26,7 +26,7 @@ from starforge.llm.words import mix
 from starforge.sources.store import materialize
 
 LENGTH = 50
-GRAM = 12
+GRAM = 26
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
