@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.llm import (
     exact_dedup,
     harmonic_packing,
+    language_id,
     line_dedup,
     minhash_dedup,
     repeated_passages,
@@ -79,3 +80,10 @@ def passages_seen_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document an earlier one holds already, and a checksum of what is left."""
     left = repeated_passages.drop_repeated_passages(_documents(spark, data_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language; a fifth of the documents is held out of learning."""
+    docs = _documents(spark, data_dir)
+    model = language_id.train(docs.where(_remainder(5) != 0).select("text", "lang"))
+    return language_id.identify(docs, model).select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score")
