@@ -94,7 +94,7 @@ def label_posteriors(fired: np.ndarray, start: np.ndarray, weight: np.ndarray, t
 def fit_linear(fired: np.ndarray, target: np.ndarray, weight: np.ndarray, turns: int = 25) -> tuple[np.ndarray, float]:
     """Ridge logistic regression on soft labels by Newton steps."""
     rows = np.hstack([fired, np.ones((len(fired), 1))])
-    ridge = np.full(rows.shape[1], 0.5)
+    ridge = np.full(rows.shape[1], 0.1)
     ridge[-1] = 1e-3
     beta = np.zeros(rows.shape[1])
     for _ in range(turns):

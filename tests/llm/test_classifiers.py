@@ -49,7 +49,7 @@ def test_languages_without_any_to_learn(spark):
 def _labelled(spark):
     rng = random.Random(2)
     # Invented insults: the stem "gruk" with any ending marks a toxic text.
-    texts = [(i, " ".join(["gruk" + rng.choice("abcdefgh") * 2, "grukze"] * (i % 4 == 0) + [_made_up(["ba", "to", "mi", "re"], rng, 20)]), "s") for i in range(800)]
+    texts = [(i, " ".join(["gruk" + rng.choice("abcdefgh") * 2 for _ in range(3)] * (i % 4 == 0) + [_made_up(["ba", "to", "mi", "re"], rng, 20)]), "s") for i in range(800)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, score string")
     return docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(0, 800, 2)], "doc_id long, toxic int")
 
@@ -61,7 +61,7 @@ def test_toxic_stems_are_learned_and_clean_rows_stay(spark):
     assert sum(found[i] == (i % 4 == 0) for i in range(800)) >= 795
     odd = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (None, "GRUKxx grukyy gruk", "c"), (4, "ba " * 90_000, None)], docs.schema)
     kept = toxicity.drop_toxic(odd, model)
-    assert kept.columns == odd.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
+    assert kept.columns == odd.columns and {r.doc_id for r in kept.collect()} == {1, 2, 4}
 
 
 def test_without_labels_the_lexicon_votes(spark):
