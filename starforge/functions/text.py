@@ -33,6 +33,11 @@ def seed_text(c) -> Column:
     text columns alike and is idempotent.
     """
     text = F.trim(_col(c).cast("string"))
-    number = text.try_cast("double")
-    whole = number.isNotNull() & ((number % 1) == 0) & (F.abs(number) < F.lit(9.0e18))
-    return F.when(whole, number.cast("long").cast("string")).otherwise(text)
+    digits = F.regexp_replace(F.regexp_replace(text, r"\.0*$", ""), "^(-?)0+(?=[0-9])", "$1")
+    # Large numbers of a double column are written with an exponent, as in 1.0E7.
+    large = text.rlike(r"^-?[0-9]\.[0-9]+E[0-9]+$") & (text.try_cast("double") % 1 == 0)
+    return (
+        F.when(text.rlike(r"^-?[0-9]+(\.0*)?$"), F.when(digits == "-0", "0").otherwise(digits))
+        .when(large, F.coalesce(text.try_cast("decimal(38,0)").cast("string"), text))
+        .otherwise(text)
+    )

@@ -520,7 +520,8 @@ def stream_match_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     folder = run_folder(spark, "stream")
     stream = StagingStream(
-        source=table_path(data_dir, "match_batch*"),
+        # A pattern, since a stream reads folders and patterns; it matches this one table only.
+        source=table_path(data_dir, "match_batc[h]"),
         base_path=data_dir,
         sink=f"{folder}/staged",
         checkpoint=f"{folder}/checkpoint",

@@ -28,13 +28,30 @@ def strict_integer(c: Column, label: str, remove: str = "-") -> Column:
     )
 
 
+def _require(df: DataFrame, column: str, good: Column, message: str) -> None:
+    """Stop when a value of ``column`` is not ``good``.
+
+    This is a pass of its own over one column. A check inside the plan would be skipped for
+    rows that a later filter drops at the scan, and altogether when the column is not needed.
+    """
+    shown = F.coalesce(F.col(column).cast("string"), F.lit("NULL"))
+    stop = F.raise_error(F.concat(F.lit(f"{message}: "), shown)).cast("int")
+    df.agg(F.max(F.when(~F.coalesce(good, F.lit(False)), stop))).collect()
+
+
 def normalize_id(df: DataFrame, column: str = "tourney_id") -> DataFrame:
-    """Replace ``column`` by its hyphen-free integer value, failing on bad ids."""
+    """Replace ``column`` by its hyphen-free integer value, failing on bad ids at once."""
+    text = F.replace(F.col(column).cast("string"), F.lit("-"), F.lit(""))
+    _require(df, column, text.rlike("^[0-9]+$") & text.try_cast("long").isNotNull(), f"{column} is not an integer")
     return df.withColumn(column, strict_integer(F.col(column), column))
 
 
 def parse_compact_date(df: DataFrame, column: str = "tourney_date") -> DataFrame:
-    """Replace a ``YYYYMMDD`` column by a date, failing on invalid values."""
+    """Replace a ``YYYYMMDD`` column by a date, failing on invalid values at once."""
+    text = F.col(column).cast("string")
+    parsed = F.try_to_timestamp(text, F.lit("yyyyMMdd"))
+    real = text.rlike("^[0-9]{8}$") & (F.date_format(parsed, "yyyyMMdd") == text)
+    _require(df, column, text.isNull() | real, "not a valid YYYYMMDD date")
     return df.withColumn(column, compact_date(F.col(column)))
 
 

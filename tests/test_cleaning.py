@@ -117,3 +117,27 @@ def test_exact_median_on_many_distinct_values_matches_brute_force(spark):
     one = {(r.k, r.t) for r in running_total(weights.groupBy("k").sum("w").withColumnRenamed("sum(w)", "w"), ["k"], "w", "t").collect()}
     many = {(r.k, r.t) for r in running_total(weights.groupBy("k").sum("w").withColumnRenamed("sum(w)", "w"), ["k"], "w", "t", small_table_rows=0).collect()}
     assert one == many
+
+
+@pytest.mark.parametrize("column,value", [("tourney_id", "2000-X1"), ("tourney_date", 20001340)])
+def test_bad_values_stop_the_job_even_in_incomplete_rows(spark, sf001, tmp_path, column, value):
+    from pyspark.sql import functions as F
+
+    from starforge import jobs
+
+    for name in ("venue_lookup", "ioc_countries"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    raw = spark.read.parquet(f"{sf001}/raw_matches.parquet").where("tourney_level != 'D'").limit(20)
+    # One value is spoilt for the test, in a row that would be dropped as incomplete.
+    bad = raw.limit(1).withColumn(column, F.lit(value).cast(raw.schema[column].dataType)).withColumn("minutes", F.lit(None).cast("int"))
+    raw.unionByName(bad).write.parquet(str(tmp_path / "raw_matches.parquet"))
+    with pytest.raises(Exception, match=str(value)):
+        jobs.clean_matches(spark, str(tmp_path)).count()
+
+
+def test_seed_text_keeps_what_is_not_a_whole_number(spark):
+    from starforge.functions.text import seed_text
+
+    cases = {"7d": "7d", "0x10p0": "0x10p0", "9007199254740993": "9007199254740993", " 7.0 ": "7", "0.0": "0", "7.5": "7.5", "Q": "Q"}
+    rows = spark.createDataFrame([(k,) for k in cases], "seed string").select("seed", seed_text("seed").alias("text")).collect()
+    assert {r.seed: r.text for r in rows} == cases
