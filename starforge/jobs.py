@@ -8,6 +8,9 @@ and return what they stored.
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +30,10 @@ from starforge.operators.reshape import unpivot_roles as unpivot_roles_op
 from starforge.operators.sample import sample_fraction as sample_op
 from starforge.operators.sample import split_complement as split_op
 from starforge.plans import matches, relational, reports, single_source, star, warehouse
-from starforge.session import run_folder
+from starforge.plans.explore import explore, show_exploration
+from starforge.session import checkpoint_root, run_folder
 from starforge.sources.schemas import COUNTER_CODES, COUNTER_NAMES
-from starforge.sources.store import materialize, new_store
+from starforge.sources.store import materialize, open_store
 from starforge.sources.tables import read_database, read_table, table_path
 
 
@@ -63,11 +67,11 @@ def _level_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column: position, type, row count, missing and distinct values.
 
-    The preview and the frequency table are on :func:`starforge.plans.explore.explore`.
+    The first rows in match order and the most frequent values are shown on the way.
     """
-    from starforge.plans.explore import explore
-
-    return explore(_raw(spark, data_dir)).profile
+    found = explore(_raw(spark, data_dir))
+    show_exploration(found)
+    return found.profile
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,8 @@ def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.schema_table(_raw(spark, data_dir))
+    """The columns of the raw file with the types it stores them in."""
+    return prof.schema_table(spark.read.parquet(table_path(data_dir, "raw_matches")))
 
 
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,11 +335,12 @@ def rel_player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.rel_player_match_stats(relational.numbered_matches(_batch(spark, data_dir), stable_input=True))
 
 
-def load_relational_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_relational_schema(spark: SparkSession, data_dir: str, database: str = "relational") -> DataFrame:
+    """Replace the five tables of ``database``; one row count per table."""
     load = relational.load_relational(
         _batch(spark, data_dir),
         read_table(spark, data_dir, "country_stats"),
-        new_store(spark, "relational"),
+        open_store(spark, database),
         stable_input=True,
     )
     return load.counts
@@ -376,13 +382,33 @@ def fact_player_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_player_match(src, star.build_dimensions(src))
 
 
-def _loaded_star(spark: SparkSession, data_dir: str) -> warehouse.StarLoad:
-    return warehouse.load_star(_sources(spark, data_dir), new_store(spark, "star"))
+def _loaded_star(spark: SparkSession, data_dir: str, database: str = "star") -> warehouse.StarLoad:
+    return warehouse.load_star(_sources(spark, data_dir), open_store(spark, database))
 
 
-def star_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, check and publish the two-source star; one row count per table."""
-    return _loaded_star(spark, data_dir).counts
+def star_etl(spark: SparkSession, data_dir: str, database: str = "star") -> DataFrame:
+    """Build and check the two-source star and replace the one in ``database``; one row count per table."""
+    return _loaded_star(spark, data_dir, database).counts
+
+
+def warehouse_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and split the raw file, load one share into the relational tables, build the star from
+    these and the other share, and return its facts with their natural keys."""
+    load = warehouse.warehouse_from_raw(
+        _raw(spark, data_dir),
+        read_table(spark, data_dir, "venue_lookup"),
+        read_table(spark, data_dir, "ioc_countries"),
+        read_table(spark, data_dir, "country_stats"),
+        run_folder(spark, "from-raw"),
+        open_store(spark, "raw_relational"),
+        open_store(spark, "raw_star"),
+    )
+    return reports.natural_facts(warehouse.star_tables(load.store))
+
+
+def union_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player records of both sources in one table; the batch has no region."""
+    return star.player_candidates(_sources(spark, data_dir)).drop("_pick")
 
 
 def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,19 +424,20 @@ def star_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _sources(spark, data_dir)
-    fact = star.fact_player_match(src, star.build_dimensions(src))
+    fact = star.keyed_fact_rows(star.staging_rows(src), star.build_dimensions(src))
     return chk.row_count_check(star.expected_fact_rows(src), fact)
 
 
 def check_null_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _sources(spark, data_dir)
-    fact = star.fact_player_match(src, star.build_dimensions(src))
+    fact = star.keyed_fact_rows(star.staging_rows(src), star.build_dimensions(src))
     return chk.null_counts_in(fact, star.FACT_KEYS)
 
 
-def star_single_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_single_source(spark: SparkSession, data_dir: str, database: str = "star_single") -> DataFrame:
+    """Replace the star in ``database`` by one of the relational tables alone; one row count per table."""
     src = _sources(spark, data_dir)
-    return single_source.load_single_source_star(src, new_store(spark, "star_single"))
+    return single_source.load_single_source_star(src, open_store(spark, database))
 
 
 def fact_single_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,31 +469,9 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-_DB_RULES = [
-    chk.ColumnRule("db_country", "name", 45, True),
-    chk.ColumnRule("db_country", "population", None, True),
-    chk.ColumnRule("db_country", "region", 45, True),
-    chk.ColumnRule("db_tournament", "name", 100, True),
-    chk.ColumnRule("db_tournament", "surface", 20),
-    chk.ColumnRule("db_tournament", "level", 10),
-    chk.ColumnRule("db_tournament", "city", 50),
-    chk.ColumnRule("db_player", "name", 100, True),
-    chk.ColumnRule("db_player", "hand", 5),
-    chk.ColumnRule("db_match", "score", 100),
-    chk.ColumnRule("db_match", "round", 20),
-    chk.ColumnRule("db_player_match_stats", "is_winner", None, True),
-    chk.ColumnRule("db_player_match_stats", "seed", 10),
-    chk.ColumnRule("db_player_match_stats", "entry", 10),
-]
-
+_DB_RULES = [replace(rule, table=f"db_{rule.table}") for rule in relational.COLUMN_RULES]
 _DB_FOREIGN_KEYS = [
-    chk.ForeignKey("db_tournament", "country_fk", "db_country"),
-    chk.ForeignKey("db_player", "country_fk", "db_country"),
-    chk.ForeignKey("db_match", "tournament_fk", "db_tournament"),
-    chk.ForeignKey("db_match", "winner_fk", "db_player"),
-    chk.ForeignKey("db_match", "loser_fk", "db_player"),
-    chk.ForeignKey("db_player_match_stats", "match_fk", "db_match"),
-    chk.ForeignKey("db_player_match_stats", "player_fk", "db_player"),
+    replace(key, child_table=f"db_{key.child_table}", parent_table=f"db_{key.parent_table}") for key in relational.FOREIGN_KEYS
 ]
 
 
@@ -508,17 +513,22 @@ def player_serve_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surface_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.surface_performance(star_flat_export(spark, data_dir))
+    surfaces = star.tournaments(_sources(spark, data_dir)).select("tournament_id", "surface")
+    return reports.surface_performance(_staging(spark, data_dir).join(surfaces, "tournament_id", "left"))
 
 
 # ------------------------------------------------------------------ streaming
 
 
 def stream_match_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the batch folder incrementally and return the committed rows."""
+    """Stage what the batch holds beyond earlier calls and return all committed rows.
+
+    Every input folder has one checkpoint and one staged table, so a call goes on where the last one ended.
+    """
     from starforge.streaming.batches import StagingStream
 
-    folder = run_folder(spark, "stream")
+    source = hashlib.sha256(table_path(data_dir, "match_batch").encode()).hexdigest()[:16]
+    folder = f"{checkpoint_root(spark)}/starforge/stream/{source}"
     stream = StagingStream(
         # A pattern, since a stream reads folders and patterns; it matches this one table only.
         source=table_path(data_dir, "match_batc[h]"),

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.lookup import at_most
 from starforge.sources.store import materialize
 
 _PART = "_sf_part"
@@ -26,15 +25,11 @@ def _as_order(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-SMALL_TABLE_ROWS = 200_000
-
-
 def dense_sequence(
     df: DataFrame,
     order: Sequence,
     name: str = "seq",
     start: int = 1,
-    small_table_rows: int = SMALL_TABLE_ROWS,
     stable_input: bool = False,
 ) -> DataFrame:
     """Add ``name`` numbering the rows ``start..start+n-1`` in ``order``.
@@ -45,18 +40,12 @@ def dense_sequence(
     the numbering must be reproducible. The ordered rows are staged once under
     the checkpoint folder, which makes the numbering stable across retries.
 
-    When a count proves ``df`` has at most ``small_table_rows`` rows, a plain
-    ``row_number()`` window numbers it in one task instead; pass a staged
-    ``df`` so that the count does not recompute an expensive plan.
-
     The salt that spreads equal keys is a row position, so it must be taken
     from input that reads back identically when a task is retried. Unless
     ``stable_input`` says ``df`` already is stored rows (a file scan or a
     staged table), the rows are staged first.
     """
     keys = [_as_order(c) for c in order]
-    if small_table_rows and at_most(df, small_table_rows):
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*keys)) + F.lit(start - 1)).cast("long"))
     if not stable_input:
         df = materialize(df, "sequence-input")
     salted = df.withColumn(_SALT, F.monotonically_increasing_id())
@@ -112,7 +101,6 @@ def running_total(
     order: Sequence,
     weight: str,
     name: str = "running_total",
-    small_table_rows: int = SMALL_TABLE_ROWS,
     stable_input: bool = False,
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over every row up to and including
@@ -124,8 +112,6 @@ def running_total(
     """
     keys = [_as_order(c) for c in order]
     w = F.col(weight)
-    if small_table_rows and at_most(df, small_table_rows):
-        return df.withColumn(name, F.sum(w).over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     if not stable_input:
         df = materialize(df, "running-total-input")
     salted = df.withColumn(_SALT, F.monotonically_increasing_id())

@@ -2,8 +2,8 @@
 
 A lookup may only add columns, never rows, so its key must be unique. Each
 lookup is checked once (one small aggregation) before it is joined: a
-repeated key stops the job, and the table is broadcast only when the same
-check proves it small; a larger one falls back to a shuffle join.
+repeated key stops the job. Spark itself decides from the table's size in
+bytes whether to broadcast it or to shuffle both sides.
 """
 
 from __future__ import annotations
@@ -13,21 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 class DuplicateLookupKey(ValueError):
     """A lookup table holds one key on more than one row."""
 
 
-def checked_lookup(lookup: DataFrame, key: str, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Verify that ``key`` is unique in ``lookup`` and broadcast it if small.
+def checked_lookup(lookup: DataFrame, key: str) -> DataFrame:
+    """``lookup`` itself, after a check that ``key`` is unique in it.
 
     NULL keys never match anything and are therefore allowed to repeat.
     """
     stats = lookup.agg(
-        F.count(F.lit(1)).alias("n"),
         F.count(F.col(key)).alias("n_keyed"),
         F.count_distinct(F.col(key)).alias("n_distinct"),
     ).first()
@@ -35,21 +31,7 @@ def checked_lookup(lookup: DataFrame, key: str, row_limit: int = BROADCAST_ROW_L
         raise DuplicateLookupKey(
             f"lookup key {key!r} repeats: {stats.n_keyed} keyed rows, {stats.n_distinct} distinct keys"
         )
-    return F.broadcast(lookup) if stats.n <= row_limit else lookup
-
-
-def at_most(df: DataFrame, rows: int) -> bool:
-    """True when a count proves ``df`` has at most ``rows`` rows.
-
-    Meant for stored or small inputs: on Parquet a count reads only row-group
-    metadata, while a ``limit`` would gather rows from every task into one.
-    """
-    return df.count() <= rows
-
-
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when a count proves it has at most ``row_limit`` rows."""
-    return F.broadcast(df) if at_most(df, row_limit) else df
+    return lookup
 
 
 def lookup_columns(
@@ -58,14 +40,13 @@ def lookup_columns(
     on: str,
     key: str,
     columns: dict[str, str],
-    row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-join ``lookup`` on ``df[on] == lookup[key]`` and add ``columns``.
 
     ``columns`` maps lookup column → new column name. A miss or a NULL key
     gives NULL; every input row appears exactly once.
     """
-    small = checked_lookup(lookup.select(key, *columns), key, row_limit)
+    small = checked_lookup(lookup.select(key, *columns), key)
     renamed = small.select(
         F.col(key).alias("_lk_key"), *[F.col(src).alias(dst) for src, dst in columns.items()]
     )
@@ -91,7 +72,7 @@ def decode_codes(
 ) -> DataFrame:
     """Replace code columns by the mapped value; ``columns`` maps code → new column.
 
-    The mapping is checked and broadcast once and reused for every column.
+    The mapping is checked once and used for every column.
     """
     small = checked_lookup(mapping.select(code, value), code)
     out = df

@@ -3,15 +3,14 @@ first rows in match order and the frequency table of every column."""
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starforge.operators.profile import column_profile, ordered_value_counts
+from starforge.operators.profile import column_profile, in_frequency_order, value_counts
 from starforge.plans.matches import match_order
-
-log = logging.getLogger(__name__)
+from starforge.reporting import show_rows
+from starforge.sources.store import materialize
 
 
 @dataclass
@@ -25,15 +24,15 @@ def explore(raw: DataFrame, preview_rows: int = 5) -> Exploration:
     """Profile ``raw``; nothing is removed or changed.
 
     The preview is the first ``preview_rows`` rows in match order, taken as a
-    top-k (each task keeps its own first rows), not by sorting the file.
+    top-k (each task keeps its own first rows), not by sorting the file. The
+    value counts are stored once; the profile is derived from them.
     """
     preview = raw.orderBy(*match_order(raw.columns)).limit(preview_rows)
-    return Exploration(column_profile(raw), preview, ordered_value_counts(raw))
+    counts = materialize(value_counts(raw), "value-counts")
+    return Exploration(column_profile(raw, counts), preview, in_frequency_order(counts))
 
 
-def log_exploration(result: Exploration) -> None:
-    """Write the preview and the profile to the log (both are a few rows)."""
-    for row in result.preview.collect():
-        log.info("preview: %s", row.asDict())
-    for row in result.profile.collect():
-        log.info("profile: %s", row.asDict())
+def show_exploration(result: Exploration) -> None:
+    """Print the preview and the beginning of the value counts."""
+    show_rows("first rows in match order", result.preview)
+    show_rows("value counts", result.value_counts)

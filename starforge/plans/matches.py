@@ -7,10 +7,10 @@ only at the very end are incomplete rows (lookup misses included) dropped.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starforge.operators.clean import (
     drop_incomplete_rows,
@@ -23,10 +23,9 @@ from starforge.operators.clean import (
 from starforge.operators.lookup import decode_codes, lookup_enrich
 from starforge.operators.profile import duplicate_row_count, shape
 from starforge.operators.sample import assign_share
+from starforge.reporting import show_rows
 from starforge.sources.schemas import CLEAN_MATCHES
 
-log = logging.getLogger(__name__)
-
 TEAM_CUP_LEVEL = "D"
 SIDES = ("winner", "loser")
 
@@ -111,15 +110,13 @@ def preprocess(
     shares = materialize(shares, "shares")
     shapes = shape(raw, "raw").unionByName(shape(clean, "clean"))
     n_dup = duplicate_row_count(clean).first()[0]
-    for row in shapes.collect():
-        log.info("%s rows: %d, columns: %d", row.stage, row.n_rows, row.n_columns)
-    log.info("repeated clean rows: %d", n_dup)
+    show_rows("rows and columns before and after cleaning", shapes.withColumn("n_repeated", F.when(F.col("stage") == "clean", n_dup)))
     paths = {}
     if output_dir:
         from starforge.sources.files import write_csv
 
-        # One pass writes both shares, each into its own folder (share=20, share=80).
-        root = f"{output_dir.rstrip('/')}/matches"
-        write_csv(shares, root, partition_by=["share"])
-        paths = {share: f"{root}/share={share}" for share in ("20", "80")}
+        # Each share is a write of its own, so an empty one still leaves a readable folder.
+        paths = {share: f"{output_dir.rstrip('/')}/matches-{share}" for share in ("20", "80")}
+        for share, path in paths.items():
+            write_csv(shares.where(F.col("share") == share).drop("share"), path)
     return Preprocessed(shares, shapes, n_dup, paths)

@@ -5,29 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.lookup import bounded_broadcast
-from starforge.sources.schemas import COUNTER_NAMES
+from starforge.sources.schemas import COUNTER_NAMES, STAGING_ROWS
 
 
 def flat_export(star: dict[str, DataFrame]) -> DataFrame:
     """Every fact with all dimension attributes (44 columns), by ``record_id``.
 
     Left joins keep every fact; a NULL or unmatched key gives NULL attributes.
-    Country and date dimensions are broadcast when a count proves them small;
-    the others are joined by key with adaptive skew handling.
+    Spark broadcasts the dimensions that are small in bytes; the others are
+    joined by key with adaptive skew handling.
     """
     fact = star["fact_player_match"]
     player = star["dim_player"]
     person = ["name", "hand", "height", "country_name", "region"]
     p = player.select(F.col("player_tk").alias("_p_tk"), *[F.col(c).alias(f"player_{c}") for c in person])
     o = player.select(F.col("player_tk").alias("_o_tk"), *[F.col(c).alias(f"opponent_{c}") for c in person])
-    c = bounded_broadcast(
-        star["dim_country"].select(
-            F.col("country_tk").alias("_c_tk"),
-            F.col("name").alias("country_name"),
-            F.col("population").alias("country_population"),
-            F.col("region").alias("country_region"),
-        )
+    c = star["dim_country"].select(
+        F.col("country_tk").alias("_c_tk"),
+        F.col("name").alias("country_name"),
+        F.col("population").alias("country_population"),
+        F.col("region").alias("country_region"),
     )
     t = star["dim_tournament"].select(
         F.col("tournament_tk").alias("_t_tk"),
@@ -39,9 +36,7 @@ def flat_export(star: dict[str, DataFrame]) -> DataFrame:
         F.col("country_name").alias("tournament_country_name"),
         F.col("region").alias("tournament_region"),
     )
-    d = bounded_broadcast(
-        star["dim_date"].select(F.col("date_tk").alias("_d_tk"), F.col("date").alias("full_date"), "day", "year", "quarter", "month")
-    )
+    d = star["dim_date"].select(F.col("date_tk").alias("_d_tk"), F.col("date").alias("full_date"), "day", "year", "quarter", "month")
     m = star["dim_match_info"].select(
         F.col("match_info_tk").alias("_m_tk"), "score", "round", "best_of", "seed", "entry", "rank"
     )
@@ -85,6 +80,25 @@ def flat_export(star: dict[str, DataFrame]) -> DataFrame:
     ).orderBy("record_id")
 
 
+def natural_facts(star: dict[str, DataFrame]) -> DataFrame:
+    """Every fact with the ids and attributes its keys stand for, in the columns of the staging rows."""
+    fact = star["fact_player_match"]
+    player = star["dim_player"]
+    return (
+        fact.join(star["dim_date"].select("date_tk", "date"), "date_tk", "left")
+        .join(player.select("player_tk", "player_id"), "player_tk", "left")
+        .join(
+            player.select(F.col("player_tk").alias("opponent_player_tk"), F.col("player_id").alias("opponent_player_id")),
+            "opponent_player_tk",
+            "left",
+        )
+        .join(star["dim_tournament"].select("tournament_tk", "tournament_id"), "tournament_tk", "left")
+        .join(star["dim_country"].select("country_tk", F.col("name").alias("country_name")), "country_tk", "left")
+        .join(star["dim_match_info"], "match_info_tk", "left")
+        .select(*STAGING_ROWS.fieldNames())
+    )
+
+
 def preview(star: dict[str, DataFrame], n: int = 5) -> DataFrame:
     """The ``n`` facts with the smallest key among those whose every key finds
     its dimension row, with names in place of keys."""
@@ -142,10 +156,10 @@ def player_season_summary(staging: DataFrame) -> DataFrame:
     )
 
 
-def surface_performance(export: DataFrame) -> DataFrame:
+def surface_performance(rows: DataFrame) -> DataFrame:
     """Per surface (NULL its own group): player rows, aces, aces per row and
     match minutes, halving minutes because both rows of a match carry them."""
-    agg = export.groupBy("surface").agg(
+    agg = rows.groupBy("surface").agg(
         F.count(F.lit(1)).alias("player_rows"),
         _sum0("ace").alias("aces"),
         _sum0("minutes").alias("_minutes"),

@@ -9,7 +9,6 @@ in text and ``-1`` in numbers, so one stats row can match several rows.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +17,11 @@ from starforge.functions.dates import date_parts
 from starforge.functions.roles import opponent_of
 from starforge.operators.joins import key_lookup, sentinel_key_join
 from starforge.operators.keys import dense_sequence
-from starforge.operators.lookup import bounded_broadcast
 from starforge.plans.star import FACT_COLUMNS, FACT_KEYS, FACT_MEASURES, MATCH_INFO_COLUMNS, MATCH_INFO_ORDER, STAR_TABLES, DIMENSIONS, Sources, _prefixed, stats_with_match
+from starforge.reporting import show_rows
 from starforge.sources.schemas import COUNTER_NAMES
 from starforge.sources.store import TableStore, materialize
 
-log = logging.getLogger(__name__)
-
 
 def _numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
     staged = materialize(df, name.replace("_", "-"))
@@ -33,7 +30,7 @@ def _numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
 
 
 def dim_player(src: Sources) -> DataFrame:
-    c = bounded_broadcast(_prefixed(src.country, "c_"))
+    c = _prefixed(src.country, "c_")
     rows = src.player.join(c, F.col("country_fk") == F.col("c_id"), "left").select(
         F.col("id").alias("player_id"), "name", "hand", "height",
         F.col("c_name").alias("country_name"), F.col("c_region").alias("region"),
@@ -44,7 +41,7 @@ def dim_player(src: Sources) -> DataFrame:
 
 
 def dim_tournament(src: Sources) -> DataFrame:
-    c = bounded_broadcast(_prefixed(src.country, "c_"))
+    c = _prefixed(src.country, "c_")
     rows = src.tournament.join(c, F.col("country_fk") == F.col("c_id"), "left").select(
         F.col("id").alias("tournament_id"), "name", "surface", "draw_size", "level", "city",
         F.col("c_name").alias("country_name"), F.col("c_region").alias("region"),
@@ -96,7 +93,7 @@ def fact_rows(src: Sources, dims: dict[str, DataFrame]) -> DataFrame:
     """Stats rows with every surrogate key found by inner lookups, unnumbered."""
     t = _prefixed(src.tournament, "t_")
     p = _prefixed(src.player, "p_")
-    c = bounded_broadcast(_prefixed(src.country, "c_"))
+    c = _prefixed(src.country, "c_")
     rows = (
         stats_with_match(src)
         .join(t, F.col("m_tournament_fk") == F.col("t_id"))
@@ -125,8 +122,8 @@ def fact_rows(src: Sources, dims: dict[str, DataFrame]) -> DataFrame:
     rows = key_lookup(rows, player, "player_id", "player_id", "player_tk", "player_tk", "inner")
     rows = key_lookup(rows, player, "opponent_id", "player_id", "player_tk", "opponent_player_tk", "inner")
     rows = key_lookup(rows, dims["dim_tournament"], "tournament_id", "tournament_id", "tournament_tk", "tournament_tk", "inner")
-    rows = key_lookup(rows, bounded_broadcast(dims["dim_country"]), "country_id", "country_id", "country_tk", "country_tk", "inner")
-    rows = key_lookup(rows, bounded_broadcast(dims["dim_date"]), "date", "date", "date_tk", "date_tk", "inner")
+    rows = key_lookup(rows, dims["dim_country"], "country_id", "country_id", "country_tk", "country_tk", "inner")
+    rows = key_lookup(rows, dims["dim_date"], "date", "date", "date_tk", "date_tk", "inner")
     rows = sentinel_key_join(rows, dims["dim_match_info"], MATCH_INFO_COLUMNS, ["match_info_tk"], "inner")
     return rows.select(*FACT_KEYS, *FACT_MEASURES)
 
@@ -142,7 +139,7 @@ def load_single_source_star(src: Sources, store: TableStore, preview_rows: int =
     """Rebuild the six star tables in ``store``: each is written to new files
     first; then the old tables are dropped (fact first) and the dimensions and
     the fact are registered over the new files. A short readable preview is
-    logged and the six row counts are returned.
+    shown and the six row counts are returned.
     """
     from starforge.plans.reports import preview
 
@@ -156,6 +153,5 @@ def load_single_source_star(src: Sources, store: TableStore, preview_rows: int =
     for name in [*DIMENSIONS, "fact_player_match"]:
         store.register(name, staged[name])
     tables = {name: store.read(name) for name in STAR_TABLES}
-    for row in preview(tables, preview_rows).collect():
-        log.info("preview: %s", row.asDict())
+    show_rows("first facts", preview(tables, preview_rows))
     return store.row_counts(STAR_TABLES)

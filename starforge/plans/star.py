@@ -26,8 +26,7 @@ from starforge.functions.roles import opponent_of
 from starforge.functions.text import seed_text, title_name, trim_spaces
 from starforge.operators.joins import key_lookup, null_safe_key_join
 from starforge.operators.keys import dense_sequence, first_per_key
-from starforge.operators.lookup import bounded_broadcast
-from starforge.operators.reshape import stack_distinct, unpivot_roles
+from starforge.operators.reshape import stack_distinct, union_all, unpivot_roles
 from starforge.plans.matches import match_order
 from starforge.sources.schemas import COUNTER_CODES, COUNTER_NAMES, DATABASE_TABLES, INPUT_TABLES, STAGING_ROWS
 from starforge.sources.store import materialize
@@ -85,7 +84,7 @@ def relational_staging_rows(src: Sources) -> DataFrame:
     match, tournament and player; the player's country is optional."""
     t = _prefixed(src.tournament, "t_")
     p = _prefixed(src.player, "p_")
-    c = bounded_broadcast(_prefixed(src.country, "c_"))
+    c = _prefixed(src.country, "c_")
     rows = (
         stats_with_match(src)
         .join(t, F.col("m_tournament_fk") == F.col("t_id"))
@@ -156,7 +155,7 @@ def _batch_order(batch: DataFrame) -> list:
 def player_candidates(src: Sources) -> DataFrame:
     """Player rows from both sources with a priority and an order to pick by."""
     batch_order = _batch_order(src.batch)
-    c = bounded_broadcast(_prefixed(src.country, "c_"))
+    c = _prefixed(src.country, "c_")
     db = src.player.join(c, F.col("country_fk") == F.col("c_id"), "left").select(
         F.col("id").alias("player_id"),
         title_name("name").alias("name"),
@@ -174,7 +173,6 @@ def player_candidates(src: Sources) -> DataFrame:
             "hand": trim_spaces(f"{me}_hand"),
             "height": whole_int(f"{me}_ht"),
             "country_name": title_name(f"{me}_country"),
-            "region": F.lit(None).cast("string"),
             "_pick": F.struct(F.lit(1).alias("source"), F.lit(role).alias("role"), F.lit(None).alias("db"), F.struct(*batch_order).alias("batch")),
         }
 
@@ -183,7 +181,10 @@ def player_candidates(src: Sources) -> DataFrame:
 
 
 def _align_pick(db: DataFrame, wide: DataFrame) -> DataFrame:
-    """Union database and batch candidates, giving ``_pick`` one common struct type."""
+    """Union database and batch candidates, giving ``_pick`` one common struct type.
+
+    The batch has no region, so its rows get NULL.
+    """
     db_struct = db.schema["_pick"].dataType["db"].dataType
     batch_struct = wide.schema["_pick"].dataType["batch"].dataType
 
@@ -199,7 +200,7 @@ def _align_pick(db: DataFrame, wide: DataFrame) -> DataFrame:
             ),
         )
 
-    return retype(db).unionByName(retype(wide))
+    return union_all([retype(db), retype(wide)], allow_missing=True)
 
 
 def dim_player(src: Sources) -> DataFrame:
@@ -216,7 +217,7 @@ def dim_player(src: Sources) -> DataFrame:
 
 def tournament_candidates(src: Sources) -> DataFrame:
     batch_order = _batch_order(src.batch)
-    c = bounded_broadcast(_prefixed(src.country, "c_"))
+    c = _prefixed(src.country, "c_")
     db = src.tournament.join(c, F.col("country_fk") == F.col("c_id"), "left").select(
         F.col("id").alias("tournament_id"),
         title_name("name").alias("name"),
@@ -236,22 +237,26 @@ def tournament_candidates(src: Sources) -> DataFrame:
         trim_spaces("tourney_level").alias("level"),
         title_name("tourney_city").alias("city"),
         title_name("tourney_country").alias("country_name"),
-        F.lit(None).cast("string").alias("region"),
         F.struct(F.lit(1).alias("source"), F.lit(0).alias("role"), F.lit(None).alias("db"), F.struct(*batch_order).alias("batch")).alias("_pick"),
     )
     return _align_pick(db, wide)
 
 
-def dim_tournament(src: Sources) -> DataFrame:
+def tournaments(src: Sources) -> DataFrame:
     """One row per tournament id: the database row if any, else the first batch
     row in match order."""
     candidates = tournament_candidates(src).where(
         F.col("tournament_id").isNotNull() & F.col("name").isNotNull()
     )
     attrs = ["name", "surface", "draw_size", "level", "city", "country_name", "region"]
-    chosen = materialize(first_per_key(candidates, ["tournament_id"], ["_pick"], attrs), "dim-tournament")
+    return first_per_key(candidates, ["tournament_id"], ["_pick"], attrs)
+
+
+def dim_tournament(src: Sources) -> DataFrame:
+    """The tournaments with a dense key."""
+    chosen = materialize(tournaments(src), "dim-tournament")
     numbered = dense_sequence(chosen, ["tournament_id", "name"], "tournament_tk", stable_input=True)
-    return numbered.select("tournament_tk", "tournament_id", *attrs)
+    return numbered.select("tournament_tk", *chosen.columns)
 
 
 def dim_country(src: Sources) -> DataFrame:
@@ -326,8 +331,8 @@ def keyed_fact_rows(staging: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     A miss leaves a NULL key and keeps the row; each dimension is unique on
     its natural key, so no row is multiplied.
     """
-    date = bounded_broadcast(dims["dim_date"].select("date", "date_tk"))
-    country = bounded_broadcast(dims["dim_country"].select("name", "country_tk"))
+    date = dims["dim_date"].select("date", "date_tk")
+    country = dims["dim_country"].select("name", "country_tk")
     player = dims["dim_player"].select("player_id", "player_tk")
     rows = key_lookup(staging, date, "date", "date", "date_tk", "date_tk")
     rows = key_lookup(rows, player, "player_id", "player_id", "player_tk", "player_tk")
@@ -345,8 +350,7 @@ def number_facts(keyed: DataFrame) -> DataFrame:
     broken by the remaining columns in stored order."""
     head = ["date_tk", "tournament_tk", "match_num", "player_tk"]
     order = head + [c for c in [*FACT_KEYS, *FACT_MEASURES] if c not in head]
-    # Stage the keyed rows once: the size check then reads stored rows, and a
-    # large fact is numbered in parallel from them without redoing its joins.
+    # Stored rows read back alike when a task is retried, as numbering needs; the joins run once.
     staged = materialize(keyed, "fact-keyed")
     numbered = dense_sequence(staged, order, "fact_player_match_tk", stable_input=True)
     return numbered.select(*FACT_COLUMNS)

@@ -20,17 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.session import checkpoint_root
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when it has fewer partitions than the
-    session has cores (as after reading one file with a single row group).
-
-    Worth it only before work that multiplies rows, such as one row per
-    column; an input already split at least that finely is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` to a new Parquet folder under the checkpoint root and read it back."""
     spark = df.sparkSession
@@ -66,9 +55,8 @@ class TableStore:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def create_empty(self, name: str, schema) -> None:
-        """Create an empty Parquet table with the given ``StructType``."""
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet")
+        """Create an empty Parquet table with the given ``StructType``, in a folder of its own."""
+        self.register(name, self.stage(name, self.spark.createDataFrame([], schema)))
 
     def list_tables(self) -> list[str]:
         rows = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
@@ -93,7 +81,7 @@ class TableStore:
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a table's contents (creating it when absent)."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.qualified(name))
+        self.register(name, self.stage(name, df))
 
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a new folder of this store without publishing it."""
@@ -130,8 +118,10 @@ class TableStore:
         return reduce(DataFrame.unionByName, parts)
 
 
-def new_store(spark: SparkSession, label: str) -> TableStore:
-    """A store in a fresh database and folder under the checkpoint root."""
-    suffix = uuid.uuid4().hex[:12]
-    location = f"{checkpoint_root(spark)}/starforge/warehouse/{label}-{suffix}"
-    return TableStore(spark, f"{label}_{suffix}", location)
+def open_store(spark: SparkSession, database: str) -> TableStore:
+    """The store of ``database``, whose files lie under the checkpoint root.
+
+    A load replaces the tables of the one before it. Each load writes new files, so a
+    DataFrame read from an earlier load stays readable.
+    """
+    return TableStore(spark, database, f"{checkpoint_root(spark)}/starforge/warehouse/{database}")

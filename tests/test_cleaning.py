@@ -102,6 +102,7 @@ def test_empty_input_keeps_schema(spark, lookups):
 
 def test_exact_median_on_many_distinct_values_matches_brute_force(spark):
     import statistics
+    from itertools import accumulate
 
     from starforge.operators.clean import exact_median
     from starforge.operators.keys import running_total
@@ -112,11 +113,9 @@ def test_exact_median_on_many_distinct_values_matches_brute_force(spark):
     assert exact_median(df, "x").first().median == statistics.median(present)
     odd = spark.createDataFrame([(v,) for v in present[:-1]], "x double")
     assert exact_median(odd, "x").first().median == statistics.median(present[:-1])
-    # the distributed running total agrees with the single-task one
-    weights = spark.createDataFrame([(i % 37, i % 5 + 1) for i in range(900)], "k int, w int")
-    one = {(r.k, r.t) for r in running_total(weights.groupBy("k").sum("w").withColumnRenamed("sum(w)", "w"), ["k"], "w", "t").collect()}
-    many = {(r.k, r.t) for r in running_total(weights.groupBy("k").sum("w").withColumnRenamed("sum(w)", "w"), ["k"], "w", "t", small_table_rows=0).collect()}
-    assert one == many
+    sums = [(k, (k * 31) % 17 + 1) for k in range(300)]
+    total = {r.k: r.t for r in running_total(spark.createDataFrame(sums, "k int, w int").repartition(7), ["k"], "w", "t").collect()}
+    assert total == dict(enumerate(accumulate(w for _, w in sums)))
 
 
 @pytest.mark.parametrize("column,value", [("tourney_id", "2000-X1"), ("tourney_date", 20001340)])

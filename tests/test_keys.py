@@ -23,7 +23,7 @@ def _rows(n, hot_share=0.35, seed=7):
 
 def test_distributed_sequence_equals_global_row_number(spark):
     df = spark.createDataFrame(_rows(3000), "a int, b string, c int").repartition(7)
-    got = dense_sequence(df, ["a", "b", "c"], "k", small_table_rows=0)
+    got = dense_sequence(df, ["a", "b", "c"], "k")
     seqs = sorted(r.k for r in got.collect())
     assert seqs == list(range(1, 3001))
     expected = df.withColumn("k", F.row_number().over(Window.orderBy("a", "b", "c")))
@@ -34,23 +34,23 @@ def test_distributed_sequence_equals_global_row_number(spark):
     assert by_key == by_ref
 
 
-def test_small_and_distributed_paths_agree(spark):
-    df = spark.createDataFrame(_rows(500, hot_share=0.0), "a int, b string, c int").dropDuplicates()
-    small = {(r.a, r.b, r.c): r.k for r in dense_sequence(df, ["a", "b", "c"], "k").collect()}
-    big = {(r.a, r.b, r.c): r.k for r in dense_sequence(df, ["a", "b", "c"], "k", small_table_rows=0).collect()}
-    assert small == big
+def test_distinct_rows_are_numbered_as_sorted(spark):
+    rows = sorted(set(_rows(500, hot_share=0.0)), key=lambda r: [(v is not None, v) for v in r])
+    df = spark.createDataFrame(rows, "a int, b string, c int").repartition(5)
+    got = {(r.a, r.b, r.c): r.k for r in dense_sequence(df, ["a", "b", "c"], "k").collect()}
+    assert got == {row: i for i, row in enumerate(rows, 1)}
 
 
 def test_nulls_sort_first_and_start_offset(spark):
     df = spark.createDataFrame([(3,), (None,), (1,)], "a int")
-    got = sorted((r.k, r.a) for r in dense_sequence(df, ["a"], "k", start=10, small_table_rows=0).collect())
+    got = sorted((r.k, r.a) for r in dense_sequence(df, ["a"], "k", start=10).collect())
     assert got == [(10, None), (11, 1), (12, 3)]
 
 
 def test_sequence_ignores_partitioning(spark):
     base = spark.createDataFrame(_rows(800, hot_share=0.0), "a int, b string, c int").dropDuplicates()
-    one = {(r.a, r.b, r.c): r.k for r in dense_sequence(base.coalesce(1), ["a", "b", "c"], "k", small_table_rows=0).collect()}
-    many = {(r.a, r.b, r.c): r.k for r in dense_sequence(base.repartition(11), ["a", "b", "c"], "k", small_table_rows=0).collect()}
+    one = {(r.a, r.b, r.c): r.k for r in dense_sequence(base.coalesce(1), ["a", "b", "c"], "k").collect()}
+    many = {(r.a, r.b, r.c): r.k for r in dense_sequence(base.repartition(11), ["a", "b", "c"], "k").collect()}
     assert one == many
 
 

@@ -12,7 +12,7 @@ from starforge.reference_sql import all_reference_sql
 
 REFERENCE = all_reference_sql()
 # Jobs whose store-and-check step refuses this data before returning rows.
-REFUSED_BY_CHECKS = {"star_etl", "star_flat_export", "star_preview", "surface_performance", "load_relational_schema"}
+REFUSED_BY_CHECKS = {"star_etl", "star_flat_export", "star_preview", "load_relational_schema"}
 
 
 @pytest.fixture(scope="module")

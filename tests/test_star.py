@@ -17,7 +17,7 @@ from starforge.sources.schemas import (
     DB_TOURNAMENT,
     MATCH_BATCH,
 )
-from starforge.sources.store import new_store
+from starforge.sources.store import open_store
 from starforge.sources.tables import read_database, read_table
 
 
@@ -121,7 +121,7 @@ def _invariants(tables):
 
 def test_stored_star_invariants_and_rerun(spark, sf001):
     src = star.Sources.of(read_database(spark, sf001), read_table(spark, sf001, "match_batch"))
-    first = load_star(src, new_store(spark, "t_star"))
+    first = load_star(src, open_store(spark, "t_star"))
     tables = star_tables(first.store)
     _invariants(tables)
     assert first.check.first().passed
@@ -129,7 +129,7 @@ def test_stored_star_invariants_and_rerun(spark, sf001):
     per_match = staging.groupBy("tournament_id", "match_num", "date", F.least("player_id", "opponent_player_id"),
                                 F.greatest("player_id", "opponent_player_id")).agg(F.sum("is_winner").alias("w"))
     assert per_match.where("w = 0").count() == 0
-    second = load_star(src, new_store(spark, "t_star"))
+    second = load_star(src, open_store(spark, "t_star"))
     for name, df in tables.items():
         again = star_tables(second.store)[name]
         assert sorted(map(tuple, df.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr), name
@@ -137,7 +137,7 @@ def test_stored_star_invariants_and_rerun(spark, sf001):
 
 def test_flat_export_is_ordered_and_keeps_every_fact(spark, sf001):
     src = star.Sources.of(read_database(spark, sf001), read_table(spark, sf001, "match_batch"))
-    load = load_star(src, new_store(spark, "t_star"))
+    load = load_star(src, open_store(spark, "t_star"))
     export = flat_export(star_tables(load.store))
     ids = [r.record_id for r in export.select("record_id").collect()]
     assert ids == sorted(ids) and len(ids) == star_tables(load.store)["fact_player_match"].count()
