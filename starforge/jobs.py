@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the input tables
 (``<name>.parquet`` per table) and returns its result as a DataFrame.
 
-Jobs that store tables (relational load, star load, CSV split, streaming
-stage) write into a fresh folder under the session's ``spark.checkpoint.dir``
-and return what they stored.
+Jobs that store tables keep them under the session's ``spark.checkpoint.dir``:
+loads replace the tables of a named database, the stream adds to its staged table,
+and CSV shares go to a new folder each time. All return what they stored.
 """
 
 from __future__ import annotations
