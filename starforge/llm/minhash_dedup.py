@@ -9,7 +9,7 @@ sets of word shingles.
 
 Documents with equal sets are joined first and go on as one. Pairs inside a key are not
 all listed: in a few rounds every member is compared with one drawn member of its key. Keys
-whose members then still belong to several groups are compared in full, but only between groups.
+whose members then still belong to several groups are compared in full, block by block, but only between groups.
 So a key with very many near copies costs a few pairs per member, and no link between groups is lost.
 
 An absent or empty text, or one without words, is linked with nothing. Rows
@@ -40,6 +40,8 @@ SLOTS = CHUNKS * CHUNK_SLOTS
 SKETCH_WORDS = 32
 # Rounds in which the members of a key are compared with one of them only.
 STAR_ROUNDS = 3
+# Members of a key that are compared with as many others at once.
+BLOCK_MEMBERS = 256
 
 
 def _signature_batches(width: int):
@@ -96,6 +98,13 @@ def signatures(docs: DataFrame, id_col: str = "doc_id", text: str = "text", widt
     return rows.mapInArrow(_signature_batches(width), f"id {kind}, n_shingles long, digest binary, sketch array<long>, keys array<long>")
 
 
+def _within_reach(size_a, size_b, differing, least, greatest, similarity: float):
+    """Whether sets of these sizes can reach the similarity if at least ``differing`` shingles are in one of them only."""
+    near = 1e-6
+    alike = least(size_a, size_b) >= similarity * greatest(size_a, size_b) - near
+    return alike & (differing <= (1 - similarity) / (1 + similarity) * (size_a + size_b) + near)
+
+
 def _may_link(a: Column, b: Column, similarity: float) -> Column:
     """False only for documents (n_shingles, sketch) that cannot reach the similarity.
 
@@ -103,11 +112,8 @@ def _may_link(a: Column, b: Column, similarity: float) -> Column:
     sketches never differ in more bits than the sets have shingles that only one of them holds, and linked
     sets have few of those.
     """
-    sizes = a["n_shingles"] + b["n_shingles"]
     differing = reduce(add, [F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)])
-    smaller, larger = F.least(a["n_shingles"], b["n_shingles"]), F.greatest(a["n_shingles"], b["n_shingles"])
-    near = 1e-6
-    return (smaller >= similarity * larger - near) & (differing <= (1 - similarity) / (1 + similarity) * sizes + near)
+    return _within_reach(a["n_shingles"], b["n_shingles"], differing, F.least, F.greatest, similarity)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -146,14 +152,48 @@ def _star_pairs(grouped: DataFrame, turn: int, similarity: float) -> DataFrame:
     return pairs.select(F.greatest("id", "head.id").alias("a"), F.least("id", "head.id").alias("b")).distinct()
 
 
+def _compared_blocks(similarity: float):
+    """The pairs (a, b) of two blocks' members that stand in different groups and may be linked."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+
+        def parts(members: pa.StructArray) -> tuple:
+            groups, sizes = (members.field(name).to_numpy() for name in ("group", "n_shingles"))
+            return members.field("id"), groups, sizes, members.field("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+
+        for batch in batches:
+            for one, other in zip(*batch.columns, strict=True):
+                ids_a, groups_a, sizes_a, sketches_a = parts(one.values)
+                ids_b, groups_b, sizes_b, sketches_b = parts(other.values)
+                differing = np.zeros((len(ids_a), len(ids_b)), np.int64)
+                for word in range(SKETCH_WORDS):
+                    differing += np.bitwise_count(sketches_a[:, None, word] ^ sketches_b[None, :, word])
+                may = _within_reach(sizes_a[:, None], sizes_b[None, :], differing, np.minimum, np.maximum, similarity)
+                at_a, at_b = np.nonzero(may & (groups_a[:, None] != groups_b[None, :]))
+                yield pa.RecordBatch.from_arrays([ids_a.take(pa.array(at_a)), ids_b.take(pa.array(at_b))], ["a", "b"])
+
+    return run
+
+
 def _pairs_across(grouped: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of members of a key that still stand in different groups and may be linked."""
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first != last")
-    apart = grouped.join(mixed.select("key", "first"), "key")
-    stray = apart.where("group != first").select("key", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("traits").alias("traits_a"))
-    every = apart.select("key", F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("traits").alias("traits_b"), "first")
-    differ = (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("first")) | (F.col("b") < F.col("a")))
-    return stray.join(every, "key").where(differ & _may_link(F.col("traits_a"), F.col("traits_b"), similarity)).select("a", "b").distinct()
+    """The pairs of members of a key that still stand in different groups and may be linked.
+
+    The members of a key are dealt to blocks of about BLOCK_MEMBERS, and blocks are compared with blocks, so a
+    key with very many members is spread over many rows of bounded size.
+    """
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.count(F.lit(1)).alias("n"))
+    apart = grouped.join(mixed.where("first != last").select("key", "first", "n"), "key")
+    member = F.struct("id", F.xxhash64("group").alias("group"), "traits.n_shingles", "traits.sketch")
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_MEMBERS)).alias("block")
+
+    def blocks(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy("key", block).agg(F.collect_list(member).alias(name)).drop("block")
+
+    met = blocks(apart.where("group != first"), "stray").join(blocks(apart, "every"), "key").select("stray", "every")
+    kind = grouped.schema["id"].dataType.simpleString()
+    pairs = met.mapInArrow(_compared_blocks(similarity), f"a {kind}, b {kind}")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from starforge.llm import minhash_dedup
 from starforge.llm.components import connected_components
 from starforge.llm.line_dedup import aligned_blocks, drop_shared_lines
 from starforge.llm.minhash_dedup import drop_near_duplicates, near_duplicates
@@ -47,6 +48,26 @@ def _texts():
     return rows + [(len(rows) + i, t) for i, t in enumerate(odd)]
 
 
+def test_blocks_of_a_key_miss_no_pair_of_two_groups(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK_MEMBERS", 7)
+    rng = random.Random(2)
+    flips = lambda: sum(1 << rng.randrange(2048) for _ in range(rng.randrange(1, 14)))
+    centre = rng.getrandbits(2048)
+    sketches = [centre ^ flips() for _ in range(50)]
+    words = lambda sketch: [int.from_bytes((sketch >> 64 * k & (1 << 64) - 1).to_bytes(8), signed=True) for k in range(32)]
+    rows = [(i % 2, i, (80 + i % 30, words(sketch)), i % 5) for i, sketch in enumerate(sketches)]
+    grouped = spark.createDataFrame(rows, "key long, id long, traits struct<n_shingles: long, sketch: array<long>>, group long")
+    expected = {
+        (a, b)
+        for key, a, (size_a, _), group_a in rows
+        for other, b, (size_b, _), group_b in rows
+        if key == other and a > b and group_a != group_b and 10 * min(size_a, size_b) >= 8 * max(size_a, size_b)
+        and 9 * (sketches[a] ^ sketches[b]).bit_count() <= size_a + size_b
+    }
+    assert expected
+    assert {tuple(r) for r in minhash_dedup._pairs_across(grouped, 0.8).collect()} == expected
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_groups_equal_comparing_all_pairs(spark, width):
     rows = _texts()
