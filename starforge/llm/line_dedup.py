@@ -1,11 +1,13 @@
 """Removing lines that a later document shares with an earlier one.
 
-Each line that occurred before leads to the first document that has it, so a
-document has at most as many partners as lines, and no pairs inside a group of
-copies are listed. The two documents are aligned by patience diff: lines that
+Every block of lines that just reaches ``LEAST_CHARACTERS`` leads to the first document that holds
+the same block, and so does each line. A document then has at most three partners for each of its lines,
+and no pairs inside a group of copies are listed. The two documents are aligned by patience diff: lines that
 occur once in either are the fixed points, the longest run of them that keeps its order in both
 is aligned, and each grows over the equal lines around it. Aligned blocks
 of at least ``LEAST_CHARACTERS`` are deleted from the document with the larger id.
+A diff leaves out what stands in another order or more often than before, so blocks that it did not align are
+looked up in the earlier document: no block of that size that an earlier document holds stays.
 
 Only 64-bit line hashes are shuffled for this; texts are read again at the end. Lines
 are compared without leading and trailing spaces; blank lines match nothing of their own. An absent text
@@ -68,13 +70,68 @@ def aligned_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]
     return blocks
 
 
-def _shared(least: int):
+def least_blocks(sizes: list[int], least: int) -> list[tuple[int, int]]:
+    """Blocks (start, end) of at least ``least`` characters that are as short as their last or their first line
+    allows. They cover every larger block, save for blank lines at its ends."""
+    least = max(1, least)
+    written = [i for i, n in enumerate(sizes) if n]
+    found = set()
+    total = first = 0
+    for end in written:
+        total += sizes[end]
+        while total - sizes[written[first]] >= least:
+            total -= sizes[written[first]]
+            first += 1
+        if total >= least:
+            found.add((written[first], end + 1))
+    total, last = 0, len(written) - 1
+    for start in reversed(written):
+        total += sizes[start]
+        while total - sizes[written[last]] >= least:
+            total -= sizes[written[last]]
+            last -= 1
+        if total >= least:
+            found.add((start, written[last] + 1))
+    return sorted(found)
+
+
+def _key(block: list[int]) -> int:
+    """One number for a block of line hashes: the hash itself for a single line."""
+    return block[0] if len(block) == 1 else hash(tuple(block))
+
+
+def _leads(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for _, earlier, later, sizes in zip(*[batch.column(i).to_pylist() for i in range(4)], strict=True):
-                blocks = [b for b in aligned_blocks(earlier, later) if sum(sizes[b[0] : b[1]]) >= least]
-                out.append([line for start, end in blocks for line in range(start, end)])
+            for hashes, sizes in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                keys = {h for h, n in zip(hashes, sizes, strict=True) if n}
+                keys.update(_key(hashes[start:end]) for start, end in least_blocks(sizes, least) if end - start > 1)
+                out.append(list(keys))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int64()))], ["id", "keys"])
+
+    return run
+
+
+def shared_lines(earlier: list[int], later: list[int], sizes: list[int], least: int) -> list[int]:
+    """The lines of ``later`` in blocks of at least ``least`` characters that ``earlier`` has too."""
+    lines = {line for start, end in aligned_blocks(earlier, later) if sum(sizes[start:end]) >= least for line in range(start, end)}
+    left = [(start, end) for start, end in least_blocks(sizes, least) if not lines.issuperset(range(start, end))]
+    if left:
+        # Lines that ``later`` lacks end a block.
+        known = dict(zip(later, sizes, strict=True))
+        held = {tuple(earlier[start:end]) for start, end in least_blocks([known.get(h, least) for h in earlier], least)}
+        for start, end in left:
+            if tuple(later[start:end]) in held:
+                lines.update(range(start, end))
+    return sorted(lines)
+
+
+def _shared(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(i).to_pylist() for i in range(1, 4)]
+            out = [shared_lines(earlier, later, sizes, least) for earlier, later, sizes in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int32()))], ["id", "lines"])
 
     return run
@@ -106,13 +163,12 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text
         .dropDuplicates(["id"]),
         "line-hashes",
     )
-    worth = F.filter(F.zip_with("hashes", "sizes", lambda h, n: F.when(n > 0, h)), lambda h: h.isNotNull())
-    each = hashed.select("id", F.explode(F.array_distinct(worth)).alias("line"))
-    first = each.groupBy("line").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier != last")
-    partners = each.join(first.select("line", "earlier"), "line").where("id != earlier").select("id", "earlier").distinct()
+    each = hashed.mapInArrow(_leads(least), f"id {kind}, keys array<long>").select("id", F.explode("keys").alias("key"))
+    first = each.groupBy("key").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier != last")
+    partners = each.join(first.select("key", "earlier"), "key").where("id != earlier").select("id", "earlier").distinct()
     pairs = partners.join(hashed, "id").join(hashed.select(F.col("id").alias("earlier"), F.col("hashes").alias("before")), "earlier")
     shared = pairs.select("id", "before", "hashes", "sizes").mapInArrow(_shared(least), f"id {kind}, lines array<int>").where(F.size("lines") > 0)
-    # A document has no more partners than lines, so its list is bounded by its own text.
+    # A document has at most three partners for each line, so its list is bounded by its own text.
     removed = shared.groupBy("id").agg(F.collect_list("lines").alias("removed"))
     return (
         rows.join(removed, "id", "left")

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -114,6 +115,22 @@ def test_patience_blocks():
     assert aligned_blocks([1, 1], [1, 1]) == [] and aligned_blocks([], [1]) == []
 
 
+def test_no_block_of_an_earlier_document_stays(spark):
+    rng = random.Random(5)
+    lines = ["", "", *[f"{i} " + "short" * (i % 4) for i in range(12)], *[f"{i} " + "a longer line " * 3 for i in range(6)]]
+    texts = [[rng.choice(lines) for _ in range(rng.randrange(1, 14))] for _ in range(150)]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in drop_shared_lines(docs).collect()}
+    blocks = lambda t: {tuple(t[a:b]) for a in range(len(t)) for b in range(a + 1, len(t) + 1) if t[a] and t[b - 1] and sum(map(len, t[a:b])) >= 40}
+    before = set()
+    for i, text in enumerate(texts):
+        shared = {line for a in range(len(text)) for b in range(a + 1, len(text) + 1) if tuple(text[a:b]) in before for line in range(a, b)}
+        assert got[i].n_removed_lines >= len(shared)
+        left = got[i].text.split("\n")
+        assert not Counter(left) - Counter(line for k, line in enumerate(text) if k not in shared) - Counter([""])
+        before |= blocks(text)
+
+
 def test_shared_lines_leave_the_later_document(spark):
     passage = "a passage of one line that is long enough\nand its second line"
     rows = [
