@@ -2,10 +2,10 @@
 
 Every block of lines that just reaches ``LEAST_CHARACTERS`` leads to the first document that holds
 the same block, and so does each line. A document then has at most three partners for each of its lines,
-and no pairs inside a group of copies are listed. The two documents are aligned by patience diff: lines that
-occur once in either are the fixed points, the longest run of them that keeps its order in both
-is aligned, and each grows over the equal lines around it. Aligned blocks
-of at least ``LEAST_CHARACTERS`` are deleted from the document with the larger id.
+and no pairs inside a group of copies are listed. The two documents are aligned by patience diff: equal
+beginnings and ends are aligned first, then the longest run of lines that occur once in either and keep their order in
+both, and the stretches between these in the same way; a stretch without such lines gets an ordinary
+diff. Aligned blocks of at least ``LEAST_CHARACTERS`` are deleted from the document with the larger id.
 A diff leaves out what stands in another order or more often than before, so blocks that it did not align are
 looked up in the earlier document: no block of that size that an earlier document holds stays.
 
@@ -20,7 +20,9 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 from starforge.sources.store import materialize
 
 LEAST_CHARACTERS = 40
+# Bits of an ordinary diff's table that are held at once; a larger table is halved first.
+_TABLE_BITS = 1 << 28
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -47,26 +51,92 @@ def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def _rows(a: list[int], b: list[int]) -> Iterator[int]:
+    """For each beginning of ``a``, a number whose bit j is 0 where ``b[j]`` lengthens the longest common subsequence."""
+    places: dict[int, list[int]] = {}
+    for j, h in enumerate(b):
+        places.setdefault(h, []).append(j)
+
+    @lru_cache(maxsize=max(16, _TABLE_BITS // len(b)))
+    def mask(h: int) -> int:
+        bits = bytearray(len(b) // 8 + 1)
+        for j in places.get(h, ()):
+            bits[j >> 3] |= 1 << (j & 7)
+        return int.from_bytes(bits, "little")
+
+    full = (1 << len(b)) - 1
+    row = full
+    for h in a:
+        same = row & mask(h)
+        row = (row + same | row - same) & full
+        yield row
+
+
+def _common_lengths(a: list[int], b: list[int]) -> np.ndarray:
+    """The length of the longest common subsequence of ``a`` with every beginning of ``b``."""
+    row = (1 << len(b)) - 1
+    for row in _rows(a, b):
+        pass
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(b) // 8 + 1, "little"), np.uint8), bitorder="little")[: len(b)]
+    return np.concatenate([[0], np.cumsum(bits == 0)])
+
+
+def _ordinary(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Places (in ``a``, in ``b``) of a longest common subsequence."""
+    if not a or not b:
+        return []
+    if len(a) > 1 and len(a) * len(b) > _TABLE_BITS:
+        half = len(a) // 2
+        cut = int((_common_lengths(a[:half], b) + _common_lengths(a[half:][::-1], b[::-1])[::-1]).argmax())
+        return _ordinary(a[:half], b[:cut]) + [(i + half, j + cut) for i, j in _ordinary(a[half:], b[cut:])]
+    rows, out = list(_rows(a, b)), []
+    i, j = len(a), len(b)
+    while i and j:
+        if rows[i - 1] >> (j - 1) & 1:
+            j -= 1
+        else:
+            i -= 1
+            if not i or rows[i - 1] >> (j - 1) & 1:
+                j -= 1
+                out.append((i, j))
+    return out[::-1]
+
+
+def _aligned(earlier: list[int], later: list[int]) -> list[int]:
+    """The places in ``later`` that patience diff aligns with equal lines of ``earlier``."""
+    out: list[int] = []
+    open_stretches = [(0, len(earlier), 0, len(later))]
+    while open_stretches:
+        a, end_a, b, end_b = open_stretches.pop()
+        while a < end_a and b < end_b and earlier[a] == later[b]:
+            out.append(b)
+            a, b = a + 1, b + 1
+        while a < end_a and b < end_b and earlier[end_a - 1] == later[end_b - 1]:
+            end_a, end_b = end_a - 1, end_b - 1
+            out.append(end_b)
+        count_a, count_b = Counter(earlier[a:end_a]), Counter(later[b:end_b])
+        place = {h: i for i, h in enumerate(earlier[a:end_a], a) if count_a[h] == count_b[h] == 1}
+        fixed = _in_order([(j, place[h]) for j, h in enumerate(later[b:end_b], b) if h in place])
+        if fixed:
+            for j, i in fixed:
+                out.append(j)
+                open_stretches.append((a, i, b, j))
+                a, b = i + 1, j + 1
+            open_stretches.append((a, end_a, b, end_b))
+        else:
+            # Lines that only one side has are in no common subsequence.
+            left = [h for h in earlier[a:end_a] if h in count_b]
+            right = [j for j in range(b, end_b) if later[j] in count_a]
+            out += [right[j] for _, j in _ordinary(left, [later[j] for j in right])]
+    return sorted(out)
+
+
 def aligned_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
     """Blocks (start, end) of ``later`` that patience diff aligns with equal lines of ``earlier``."""
-    once_a = {h for h, n in Counter(earlier).items() if n == 1}
-    once_b = {h for h, n in Counter(later).items() if n == 1}
-    place = {h: i for i, h in enumerate(earlier) if h in once_a and h in once_b}
-    fixed = _in_order([(j, place[h]) for j, h in enumerate(later) if h in place])
     blocks: list[tuple[int, int]] = []
-    end_a = end_b = 0
-    for b, a in fixed:
-        if b < end_b:
-            continue
-        start, stop = b, b + 1
-        while start > end_b and a - (b - start) > end_a and later[start - 1] == earlier[a - (b - start) - 1]:
-            start -= 1
-        while stop < len(later) and a + stop - b < len(earlier) and later[stop] == earlier[a + stop - b]:
-            stop += 1
-        if blocks and blocks[-1][1] == start:
-            start = blocks.pop()[0]
-        blocks.append((start, stop))
-        end_b, end_a = stop, a + stop - b
+    for line in _aligned(earlier, later):
+        start = blocks.pop()[0] if blocks and blocks[-1][1] == line else line
+        blocks.append((start, line + 1))
     return blocks
 
 

@@ -1,5 +1,6 @@
 """Near copies of texts, vectors and lines against plain comparisons of all pairs."""
 
+import itertools
 import math
 import random
 import re
@@ -8,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starforge.llm import minhash_dedup
+from starforge.llm import line_dedup, minhash_dedup
 from starforge.llm.components import connected_components
 from starforge.llm.line_dedup import aligned_blocks, drop_shared_lines
 from starforge.llm.minhash_dedup import drop_near_duplicates, near_duplicates
@@ -112,7 +113,28 @@ def test_patience_blocks():
     assert aligned_blocks([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 3), (4, 5)]
     assert aligned_blocks([1, 7, 1, 5], [1, 7, 1, 6]) == [(0, 3)]
     assert aligned_blocks([1, 2], [2, 1]) in ([(0, 1)], [(1, 2)])
-    assert aligned_blocks([1, 1], [1, 1]) == [] and aligned_blocks([], [1]) == []
+    assert aligned_blocks([1, 1], [1, 1]) == [(0, 2)] and aligned_blocks([], [1]) == []
+    # Line 5 occurs once only between the fixed points 1 and 2; 7 and 8 nowhere.
+    assert aligned_blocks([5, 1, 3, 5, 2, 5], [1, 4, 5, 2, 9, 5, 5, 6]) == [(0, 1), (2, 4), (5, 6)]
+    assert aligned_blocks([0, 7, 7, 8, 8, 3], [4, 7, 8, 9, 7, 8, 8, 5]) == [(1, 2), (4, 7)]
+
+
+def _longest_common(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        row = list(itertools.accumulate(range(len(b)), lambda left, j, old=row: old[j] + 1 if x == b[j] else max(left, old[j + 1]), initial=0))
+    return row[-1]
+
+
+@pytest.mark.parametrize("table_bits", [1, 1 << 28])
+def test_repeated_lines_get_a_longest_alignment(monkeypatch, table_bits):
+    monkeypatch.setattr(line_dedup, "_TABLE_BITS", table_bits)
+    rng = random.Random(3)
+    for _ in range(200):
+        a, b = ([rng.randrange(4) for _ in range(rng.randrange(30))] for _ in range(2))
+        pairs = line_dedup._ordinary(a, b)
+        assert all(a[i] == b[j] for i, j in pairs) and len(pairs) == _longest_common(a, b)
+        assert all(i < k and j < m for (i, j), (k, m) in itertools.pairwise(pairs))
 
 
 def test_no_block_of_an_earlier_document_stays(spark):
