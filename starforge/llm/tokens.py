@@ -32,23 +32,36 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids. Special tokens in a text are ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids. The vocabulary's added tokens, such as
+    ``<|endoftext|>``, keep their own ids where a text contains them."""
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        special = {t["content"] for t in stored.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in stored.get("added_tokens", [])}
+        if any(t.get(rule) for t in stored.get("added_tokens", []) for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in word): i for word, i in stored["model"]["vocab"].items() if word not in special}
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._added = {content: np.array([i], "<u4").tobytes() for content, i in special.items()}
+        # Of two that begin at one place the longer counts.
+        self._cut = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        out, end = [], 0
+        for found in self._cut.finditer(text) if self._cut else ():
+            out += [self._ordinary(text[end : found.start()]), self._added[found[0]]]
+            end = found.end()
+        return b"".join([*out, self._ordinary(text[end:])])
+
+    def _ordinary(self, text: str) -> bytes:
         if _INNER_SPACE.search(text):
             return self._ids(text)
         # Every space begins a piece here, so words can be encoded one by one and remembered.

@@ -14,14 +14,12 @@ from starforge.llm.tokens import encoder, vocabulary_path
 from starforge.llm.training_order import in_training_order, read_from, token_sequences, write_shards
 
 # Invented texts with the white space, scripts and special names that splitting must get right.
-ODD = ["", None, " ", "a  b", "a \n b\n\n c", "it's  I'll\tgo ", "<|endoftext|> x", "üß 你好 12 3.4!?", "x" * 3000, "word " * 9000, "tab\x1c y z  q"]
+ODD = ["", None, " ", "a  b", "a \n b\n\n c", "it's  I'll\tgo ", "<|endoftext|> x", "a <|endoftext|><|endoftext|>  b<|endoftext|", "üß 你好 12 3.4!?", "x" * 3000, "word " * 9000, "tab\x1c y z  q"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_file(vocabulary_path())
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(vocabulary_path())
 
 
 def _ids(tokenizer, text):
@@ -33,6 +31,10 @@ def test_ids_equal_the_tokenizer(tokenizer):
         assert np.frombuffer(encoder(vocabulary_path()).encode(text or ""), "<u4").tolist() == _ids(tokenizer, text)
 
 
+def test_an_added_token_is_one_id():
+    assert np.frombuffer(encoder(vocabulary_path()).encode("<|endoftext|> x"), "<u4").tolist() == [50256, 2124]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from("ab '\n\t  \x1c1.sé你"), max_size=30))
 def test_ids_equal_the_tokenizer_for_any_white_space(tokenizer, text):
