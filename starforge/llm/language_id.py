@@ -7,8 +7,8 @@ text that switches languages is labelled in parts. A text's language is the
 one with the largest share over all its words.
 
 Texts are read whole. A chain runs over at most ``CHAIN`` words; a longer text is several
-chains. Training takes about ``SAMPLE`` documents of each language, drawn by a hash of the text, and
-of these at most ``SAMPLE_CHAINS`` chains in all. An absent text, or one without a letter, is ``und`` with score 0.
+chains. Training takes about ``SAMPLE`` different texts of each language, drawn by a hash of the text, and
+of these at most ``SAMPLE_CHAINS`` chains for each language. An absent text, or one without a letter, is ``und`` with score 0.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CHAIN = 128
 SAMPLE = 500
-SAMPLE_CHAINS = 4000
+SAMPLE_CHAINS = 1000
 TABLE = 1 << 17
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -147,7 +147,7 @@ def fit(rows: list[tuple[str, list[str]]], turns: int = 40, rate: float = 0.3) -
 def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Model | None:
     """Fit on ``docs`` with a text and a language; None when there are none."""
     known = docs.select(F.col(language).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    counts = known.groupBy("lang").count()
+    counts = known.select("lang", F.xxhash64("text").alias("text")).distinct().groupBy("lang").count()
     # One row per language.
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(SAMPLE * float(1 << 30)) / F.col("count")
 
@@ -156,8 +156,10 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Model
             found = [(lang, " ".join(c)) for lang, t in zip(batch.lang, batch.text, strict=True) for c in chains([w.lower() for w in _WORD.findall(t)])]
             yield pd.DataFrame(found, columns=["lang", "words"])
 
-    sample = known.join(F.broadcast(counts), "lang").where(drawn).select("lang", "text").mapInPandas(cut, "lang string, words string")
-    rows = sample.orderBy(F.xxhash64("words"), "words", "lang").limit(SAMPLE_CHAINS).collect()
+    sample = known.join(F.broadcast(counts), "lang").where(drawn).select("lang", "text").distinct().mapInPandas(cut, "lang string, words string")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("words"), "words"))
+    taken = sample.withColumn("place", place).where(F.col("place") <= SAMPLE_CHAINS)
+    rows = taken.orderBy(F.xxhash64("words"), "words", "lang").collect()
     return fit([(r.lang, r.words.split(" ")) for r in rows]) if rows else None
 
 

@@ -40,6 +40,18 @@ def test_languages_are_told_apart_word_by_word(spark):
     assert list(model.word_languages([switched])[0].argmax(1)) == [0] * 20 + [1] * 20
 
 
+def test_long_texts_and_copies_leave_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_CHAINS", 50)
+    monkeypatch.setattr(language_id, "fit", lambda rows: rows)
+    rng = random.Random(3)
+    rows = [("xx", _made_up(["sch", "ung", "ein", "keit"], rng, 3000)) for _ in range(20)]
+    short = [_made_up(["eau", "oir", "que", "ment"], rng, 10) for _ in range(20)]
+    rows += [("yy", text) for text in short + short[:1] * 100]
+    taken = language_id.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert sorted(" ".join(words) for lang, words in taken if lang == "yy") == sorted(short)
+    assert sum(lang == "xx" for lang, _ in taken) == 50
+
+
 def test_languages_without_any_to_learn(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     model = language_id.train(docs)
