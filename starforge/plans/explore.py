@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from starforge.operators.profile import column_profile, in_frequency_order, value_counts
 from starforge.plans.matches import match_order
@@ -13,11 +14,16 @@ from starforge.reporting import show_rows
 from starforge.sources.store import materialize
 
 
+# Values of each column that the report shows.
+MOST_FREQUENT = 3
+
+
 @dataclass
 class Exploration:
     profile: DataFrame
     preview: DataFrame
     value_counts: DataFrame
+    frequent: DataFrame
 
 
 def explore(raw: DataFrame, preview_rows: int = 5) -> Exploration:
@@ -29,10 +35,12 @@ def explore(raw: DataFrame, preview_rows: int = 5) -> Exploration:
     """
     preview = raw.orderBy(*match_order(raw.columns)).limit(preview_rows)
     counts = materialize(value_counts(raw), "value-counts")
-    return Exploration(column_profile(raw, counts), preview, in_frequency_order(counts))
+    place = F.row_number().over(Window.partitionBy("position").orderBy(F.col("n").desc(), "value"))
+    frequent = in_frequency_order(counts.withColumn("place", place).where(F.col("place") <= MOST_FREQUENT))
+    return Exploration(column_profile(raw, counts), preview, in_frequency_order(counts), frequent)
 
 
 def show_exploration(result: Exploration) -> None:
-    """Print the preview and the beginning of the value counts."""
+    """Print the preview and the most frequent values of every column."""
     show_rows("first rows in match order", result.preview)
-    show_rows("value counts", result.value_counts)
+    show_rows("value counts", result.frequent, MOST_FREQUENT * len(result.preview.columns))
