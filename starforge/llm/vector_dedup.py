@@ -2,9 +2,11 @@
 
 In every pass each vector gets ``HASH_BITS`` random hyperplane signs,
 concatenated to one number. Vectors are sorted by it, which is a lexicographic order
-of the signs, and each is compared with the ``WINDOW`` vectors after it. Close
-vectors share long prefixes, so in some pass they stand close to each other; the
-pairs of all passes whose cosine in double precision reaches the threshold are united.
+of the signs, and each is compared with the ``WINDOW`` vectors after it, also across the ends of
+partitions. Close vectors share long prefixes, so in some pass they stand close to each other; the
+pairs of all passes whose cosine in double precision reaches the threshold are united. The more vectors there
+are, the more stand between two close ones, so the number of passes grows with the table: among evenly
+spread vectors, a pair at the threshold is found with probability ``RECALL`` or more.
 
 Windows alone would miss pairs inside a group larger than a window. So members of
 one connected group are then compared with each other in blocks, and only counts
@@ -16,11 +18,13 @@ a null or a component that is not finite link with nothing, nor do vectors of di
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,60 +32,94 @@ from starforge.llm.components import connected_components
 from starforge.sources.store import materialize
 
 THRESHOLD = 0.95
-PASSES = 12
+RECALL = 0.999
+LEAST_PASSES = 12
 HASH_BITS = 62
 WINDOW = 32
 # Members of a group that are compared with each other in one piece of work.
 BLOCK = 1024
 
 
+def passes_for(count: int, threshold: float) -> int:
+    """Sorted passes over ``count`` vectors that find a pair at the threshold with probability ``RECALL``."""
+    # Two vectors are compared when they share so many signs that only a window of vectors shares them.
+    signs = max(0, math.ceil(math.log2(max(count, 1) / WINDOW)))
+    equal = 1 - min(0.5, math.acos(max(-1.0, min(1.0, threshold))) / math.pi)
+    missed = 1 - equal**signs
+    return max(LEAST_PASSES, math.ceil(math.log(1 - RECALL) / math.log(missed))) if missed > 0 else LEAST_PASSES
+
+
 def _unit(vectors: list | np.ndarray) -> np.ndarray:
     """Rows scaled to length one, without overflow."""
-    rows = np.array([np.asarray(v, np.float64) for v in vectors])
+    rows = np.asarray(vectors, np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length with the places of its vectors and these scaled to length one."""
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        yield int(length), at, _unit(vectors.take(pa.array(at)).flatten().to_numpy(zero_copy_only=False).reshape(-1, length))
+
+
+def _projected(passes: int):
     """One row per vector and pass, with the signs of the pass as a number."""
-    for batch in batches:
-        vectors = batch.column(1).to_pylist()
-        lengths = np.array([len(v) for v in vectors])
-        for length in np.unique(lengths):
-            at = np.flatnonzero(lengths == length)
-            units = _unit([vectors[i] for i in at])
-            for turn in range(PASSES):
-                planes = np.random.default_rng([turn, int(length)]).standard_normal((length, HASH_BITS))
-                signs = (units @ planes > 0) @ (1 << np.arange(HASH_BITS, dtype=np.int64))
-                places = np.full(len(at), turn, np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(places), pa.array(signs), batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at))],
-                    ["turn", "signs", "id", "vector"],
-                )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, at, units in _by_length(batch.column(1)):
+                ids, vectors = (batch.column(i).take(pa.array(at)) for i in range(2))
+                for turn in range(passes):
+                    planes = np.random.default_rng([turn, length]).standard_normal((length, HASH_BITS))
+                    signs = (units @ planes > 0) @ (1 << np.arange(HASH_BITS, dtype=np.int64))
+                    places = np.full(len(at), turn, np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(signs), ids, vectors], ["turn", "signs", "id", "vector"])
+
+    return run
 
 
 def _neighbours(threshold: float):
+    """Links as ``a`` and ``b``, and beside them the first and last ``WINDOW`` rows of the partition."""
+    names = ["a", "b", "turn", "signs", "id", "vector"]
+
+    def row_batches(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        for part in rows.to_batches():
+            if len(part):
+                none = pa.nulls(len(part), part.schema.field("id").type)
+                yield pa.RecordBatch.from_arrays([none, none, *part.columns], names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
+        seen = 0
         for batch in batches:
             rows = pa.Table.from_batches([batch])
+            yield from row_batches(rows.slice(0, max(0, WINDOW - seen)))
+            seen += len(rows)
             fresh = len(held) if held is not None else 0
-            rows = pa.concat_tables([held, rows]) if held is not None else rows
+            rows = pa.concat_tables([held, rows]).combine_chunks() if held is not None else rows
             held = rows.slice(max(0, len(rows) - WINDOW))
+            if not len(rows):
+                continue
             turns = rows["turn"].to_numpy()
-            vectors = rows["vector"].to_pylist()
-            lengths = np.array([len(v) for v in vectors])
+            vectors = pa.concat_arrays(rows["vector"].chunks)
+            lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
             units = np.zeros((len(rows), lengths.max()))
-            for length in np.unique(lengths):
-                units[lengths == length, :length] = _unit([v for v in vectors if len(v) == length])
+            for length, at, scaled in _by_length(vectors):
+                units[at, :length] = scaled
+            ids = pa.concat_arrays(rows["id"].chunks)
             for gap in range(1, min(WINDOW, len(rows) - 1) + 1):
                 first = max(0, fresh - gap)
                 near = np.einsum("ij,ij->i", units[first:-gap], units[first + gap :]) >= threshold
                 near &= (turns[first:-gap] == turns[first + gap :]) & (lengths[first:-gap] == lengths[first + gap :])
                 at = np.flatnonzero(near) + first
                 if len(at):
-                    ids = rows["id"].combine_chunks()
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), ids.take(pa.array(at + gap))], ["a", "b"])
+                    rest = [pa.nulls(len(at), batch.schema.field(n).type) for n in names[2:]]
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), ids.take(pa.array(at + gap)), *rest], names)
+        if held is not None:
+            # Those among the first rows are out already.
+            yield from row_batches(held.slice(max(0, WINDOW - (seen - len(held)))))
 
     return run
 
@@ -116,9 +154,15 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embe
         rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors"
     )
     array = rows.schema["vector"].dataType.simpleString()
-    passes = single.select("id", "vector").mapInArrow(_projected, f"turn int, signs long, id {kind}, vector {array}")
+    turns = passes_for(single.count(), threshold)
+    passes = single.select("id", "vector").mapInArrow(_projected(turns), f"turn int, signs long, id {kind}, vector {array}")
     ordered = passes.repartitionByRange("turn", "signs").sortWithinPartitions("turn", "signs", "id")
-    links = ordered.mapInArrow(_neighbours(threshold), f"a {kind}, b {kind}").distinct()
+    found_schema = f"a {kind}, b {kind}, turn int, signs long, id {kind}, vector {array}"
+    inside = materialize(ordered.mapInArrow(_neighbours(threshold), found_schema), "vector-neighbours")
+    # Two windows of each partition at most, in one order: all rows between two of them that are near each other are here too.
+    ends = inside.where("turn is not null").select("turn", "signs", "id", "vector").repartition(1).sortWithinPartitions("turn", "signs", "id")
+    across = ends.mapInArrow(_neighbours(threshold), found_schema)
+    links = inside.union(across).where("a is not null").select("a", "b").distinct()
     groups = materialize(connected_components(links, "a", "b"), "vector-groups")
 
     # Blocks of each group, and every pair of blocks once.

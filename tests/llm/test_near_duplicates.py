@@ -7,9 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starforge.llm import line_dedup, minhash_dedup
+from starforge.llm import line_dedup, minhash_dedup, vector_dedup
 from starforge.llm.components import connected_components
 from starforge.llm.line_dedup import aligned_blocks, drop_shared_lines
 from starforge.llm.minhash_dedup import drop_near_duplicates, near_duplicates
@@ -109,6 +110,29 @@ def test_vector_links_equal_all_cosines(spark):
     assert vector_links(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_isolated_pairs_are_found_in_a_large_table(spark):
+    rng = np.random.default_rng(6)
+    one, other = rng.standard_normal((2, 60_000, 24))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other *= math.sqrt(1 - 0.951**2) / np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = np.concatenate([one, (0.951 * one + other)[:4000]])
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), 24).cast(pa.list_(pa.float64()))})
+    found = vector_links(spark.createDataFrame(table)).where("n_links > 0").count()
+    assert found >= 0.999 * 8000
+
+
+def test_neighbours_across_partitions_are_compared(spark, monkeypatch):
+    # One pass, and partitions of fewer rows than a window.
+    monkeypatch.setattr(vector_dedup, "passes_for", lambda count, threshold: 1)
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.standard_normal(3).tolist()) for i in range(30)]
+    unit = np.array([v for _, v in rows]) / np.linalg.norm([v for _, v in rows], axis=1, keepdims=True)
+    links = [(a, b) for a, b in itertools.combinations(range(30), 2) if unit[a] @ unit[b] >= 0.95]
+    got = {r.vec_id: r.component_id for r in vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert links and got == _smallest_reachable(range(30), links)
+
+
 def test_patience_blocks():
     assert aligned_blocks([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 3), (4, 5)]
     assert aligned_blocks([1, 7, 1, 5], [1, 7, 1, 6]) == [(0, 3)]
