@@ -7,9 +7,8 @@ and a result at or above the number of sequences is mapped again until it falls
 below (cycle walking). So slots ``0 .. n-1`` are all taken once, no shuffle table is kept, and
 a slot can be computed for any sequence at any time.
 
-Sequences then are range-partitioned into shards of a fixed number of slots
-with records of one size, so a reader that stopped at slot ``s`` goes on at
-record ``s % shard_slots`` of shard ``s // shard_slots``.
+Sequences then are range-partitioned into shards of a fixed number of slots, so a
+reader that stopped at slot ``s`` opens shard ``s // shard_slots`` and filters it by slot.
 
 An absent text is empty. The last sequence of a task is filled up with
 ``PADDING``; ``length`` says how many ids are real.
