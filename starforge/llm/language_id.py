@@ -6,7 +6,7 @@ words. Forward-backward gives each word's probability of each language, so a
 text that switches languages is labelled in parts. A text's language is the
 one with the largest share over all its words.
 
-Texts are read whole. A chain runs over at most ``CHAIN`` words; a longer text is several
+Texts are read whole; a long run of letters without spaces counts as several words. A chain runs over at most ``CHAIN`` words; a longer text is several
 chains. Training takes about ``SAMPLE`` different texts of each language, drawn by a hash of the text, and
 of these at most ``SAMPLE_CHAINS`` chains for each language. An absent text, or one without a letter, is ``und`` with score 0.
 """
@@ -31,6 +31,18 @@ UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 _REMEMBERED = 200_000
 _FEATURES = 16
+# Letters of a word whose triples all have room among its features.
+_LONGEST = _FEATURES - 5
+
+
+def words_of(text: str) -> list[str]:
+    """The words of ``text`` in lower case; longer runs of letters are cut into about equal pieces."""
+    words = []
+    for word in _WORD.findall(text):
+        word = word.lower()
+        pieces = -(-len(word) // _LONGEST)
+        words += [word] if pieces == 1 else [word[len(word) * i // pieces : len(word) * (i + 1) // pieces] for i in range(pieces)]
+    return words
 
 
 def word_features(word: str) -> list[int]:
@@ -95,7 +107,7 @@ class Model:
         return np.split(found, np.cumsum([len(words) for words in texts])[:-1])
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        words = [[w.lower() for w in _WORD.findall(t or "")] for t in texts]
+        words = [words_of(t or "") for t in texts]
         out = []
         for found in self.word_languages(words):
             share = found.mean(0) if len(found) else None
@@ -153,7 +165,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Model
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(lang, " ".join(c)) for lang, t in zip(batch.lang, batch.text, strict=True) for c in chains([w.lower() for w in _WORD.findall(t)])]
+            found = [(lang, " ".join(c)) for lang, t in zip(batch.lang, batch.text, strict=True) for c in chains(words_of(t))]
             yield pd.DataFrame(found, columns=["lang", "words"])
 
     sample = known.join(F.broadcast(counts), "lang").where(drawn).select("lang", "text").distinct().mapInPandas(cut, "lang string, words string")

@@ -40,6 +40,12 @@ def test_languages_are_told_apart_word_by_word(spark):
     assert list(model.word_languages([switched])[0].argmax(1)) == [0] * 20 + [1] * 20
 
 
+def test_long_runs_of_letters_are_read_whole():
+    run = "".join(chr(0x4E00 + i) for i in range(1000))
+    words = language_id.words_of(f"Ein {run} Wort")
+    assert "".join(words) == f"ein{run}wort" and max(map(len, words)) <= 11 and len(words) > 90
+
+
 def test_long_texts_and_copies_leave_room_for_others(spark, monkeypatch):
     monkeypatch.setattr(language_id, "SAMPLE_CHAINS", 50)
     monkeypatch.setattr(language_id, "fit", lambda rows: rows)
