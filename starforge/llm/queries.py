@@ -94,6 +94,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data or terms that give it away, and how much of each kind."""
     found = disclosure.personal_data(_documents(spark, data_dir))
     shown = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in disclosure.KINDS]
+    number_of = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    counts = [number_of(kind) for kind in disclosure.KINDS]
     base = F.sha2(shown(F.filter("spans", lambda s: s.kind != "term")), 256)
     return found.select("doc_id", *counts[:-1], base.alias("base_sha256"), shown("spans").alias("spans"), counts[-1])
