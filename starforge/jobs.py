@@ -2,8 +2,9 @@
 (``<name>.parquet`` per table) and returns its result as a DataFrame.
 
 Jobs that store tables keep them under the session's ``spark.checkpoint.dir``:
-loads replace the tables of a named database, the stream adds to its staged table,
-and CSV shares go to a new folder each time. All return what they stored.
+loads replace the tables of a database, which belongs to one input folder unless it is named,
+streams add to their staged tables, and CSV shares go to a new folder each time. All return what they stored.
+Reports read the stored star, and build it only if there is none.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import compact_date
 from starforge.functions.roles import opponent_of
 from starforge.functions.text import seed_text, title_name
 from starforge.operators import checks as chk
@@ -29,11 +29,12 @@ from starforge.operators.reshape import stack_distinct
 from starforge.operators.reshape import unpivot_roles as unpivot_roles_op
 from starforge.operators.sample import sample_fraction as sample_op
 from starforge.operators.sample import split_complement as split_op
-from starforge.plans import matches, relational, reports, single_source, star, warehouse
+from starforge.plans import matches, prestige, relational, reports, single_source, star, warehouse
 from starforge.plans.explore import explore, show_exploration
 from starforge.session import checkpoint_root, run_folder
+from starforge.sources.loads import GrowingTables
 from starforge.sources.schemas import COUNTER_CODES, COUNTER_NAMES
-from starforge.sources.store import materialize, open_store
+from starforge.sources.store import TableStore, materialize, open_store
 from starforge.sources.tables import read_database, read_table, table_path
 
 
@@ -131,13 +132,15 @@ def filter_exclude_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    ids = _level_filtered(spark, data_dir).select("tourney_id").distinct()
-    return ids.select("tourney_id", cln.strict_integer(F.col("tourney_id"), "tourney_id").alias("tourney_num"))
+    """Distinct tournament ids with their integer value. A bad id stops the job before it returns anything."""
+    ids = _level_filtered(spark, data_dir).select("tourney_id", F.col("tourney_id").alias("tourney_num")).distinct()
+    return cln.normalize_id(ids, "tourney_num")
 
 
 def parse_compact_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    dates = _level_filtered(spark, data_dir).select("tourney_date").distinct()
-    return dates.select("tourney_date", compact_date(F.col("tourney_date")).alias("start_date"))
+    """Distinct tournament dates in both forms. A bad date stops the job before it returns anything."""
+    dates = _level_filtered(spark, data_dir).select("tourney_date", F.col("tourney_date").alias("start_date")).distinct()
+    return cln.parse_compact_date(dates, "start_date")
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,13 +385,37 @@ def fact_player_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_player_match(src, star.build_dimensions(src))
 
 
-def _loaded_star(spark: SparkSession, data_dir: str, database: str = "star") -> warehouse.StarLoad:
-    return warehouse.load_star(_sources(spark, data_dir), open_store(spark, database))
+def _short_name(path: str) -> str:
+    """A name for what belongs to one input path."""
+    return hashlib.sha256(path.encode()).hexdigest()[:16]
 
 
-def star_etl(spark: SparkSession, data_dir: str, database: str = "star") -> DataFrame:
-    """Build and check the two-source star and replace the one in ``database``; one row count per table."""
-    return _loaded_star(spark, data_dir, database).counts
+def _star_store(spark: SparkSession, data_dir: str, database: str | None) -> TableStore:
+    return open_store(spark, database or f"star_{_short_name(data_dir)}")
+
+
+def star_etl(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Build and check the two-source star and replace the stored one; one row count per table."""
+    return warehouse.load_star(_sources(spark, data_dir), _star_store(spark, data_dir, database)).counts
+
+
+def _stored_star(spark: SparkSession, data_dir: str, database: str | None) -> dict[str, DataFrame]:
+    store = _star_store(spark, data_dir, database)
+    if not all(map(store.exists, star.STAR_TABLES)):
+        warehouse.load_star(_sources(spark, data_dir), store)
+    return warehouse.star_tables(store)
+
+
+def star_append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the match batch to the star of this folder's database, and return all stored facts.
+
+    The first call stores the database's own star. A batch that is in the star already is not added again.
+    """
+    tables = GrowingTables(spark, f"{checkpoint_root(spark)}/starforge/growing-star/{_short_name(data_dir)}")
+    if not tables.loads():
+        warehouse.store_database_star(read_database(spark, data_dir), tables)
+    warehouse.append_batch(_batch(spark, data_dir), tables)
+    return tables.read("fact_player_match")
 
 
 def warehouse_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,15 +438,14 @@ def union_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.player_candidates(_sources(spark, data_dir)).drop("_pick")
 
 
-def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 44-column flat export of the published star, in record order."""
-    load = _loaded_star(spark, data_dir)
-    return reports.flat_export(warehouse.star_tables(load.store))
+def star_flat_export(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The 44-column flat export of the stored star, in record order."""
+    return reports.flat_export(_stored_star(spark, data_dir, database))
 
 
-def star_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = _loaded_star(spark, data_dir)
-    return reports.preview(warehouse.star_tables(load.store))
+def star_preview(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Five facts of the stored star with names in place of keys."""
+    return reports.preview(_stored_star(spark, data_dir, database))
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,7 +553,7 @@ def stream_match_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from starforge.streaming.batches import StagingStream
 
-    source = hashlib.sha256(table_path(data_dir, "match_batch").encode()).hexdigest()[:16]
+    source = _short_name(table_path(data_dir, "match_batch"))
     folder = f"{checkpoint_root(spark)}/starforge/stream/{source}"
     stream = StagingStream(
         # A pattern, since a stream reads folders and patterns; it matches this one table only.
@@ -540,6 +566,26 @@ def stream_match_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.staged(spark)
 
 
+def stream_match_batches_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the arrivals beyond earlier calls and return all rows that changed a week after it was loaded."""
+    from starforge.streaming.arrivals import ArrivalStream
+
+    path = table_path(data_dir, "match_arrivals")
+    # A pattern that matches this one table only, as a stream reads folders and patterns.
+    stream = ArrivalStream(
+        source=table_path(data_dir, "match_arrival[s]"),
+        folder=f"{checkpoint_root(spark)}/starforge/arrivals/{_short_name(path)}",
+        base_path=data_dir,
+    )
+    stream.run_available(spark)
+    return stream.late_rows(spark)
+
+
+def player_prestige(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players of both sources rated by whom they beat."""
+    return prestige.player_prestige(_staging(spark, data_dir))
+
+
 def player_rank_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and date: best rank held, rank points, best rank so far and change."""
     return reports.player_rank_trajectory(_staging(spark, data_dir))

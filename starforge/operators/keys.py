@@ -31,6 +31,7 @@ def dense_sequence(
     name: str = "seq",
     start: int = 1,
     stable_input: bool = False,
+    total_order: bool = False,
 ) -> DataFrame:
     """Add ``name`` numbering the rows ``start..start+n-1`` in ``order``.
 
@@ -43,15 +44,19 @@ def dense_sequence(
     The salt that spreads equal keys is a row position, so it must be taken
     from input that reads back identically when a task is retried. Unless
     ``stable_input`` says ``df`` already is stored rows (a file scan or a
-    staged table), the rows are staged first.
+    staged table), the rows are staged first. With ``total_order``, ``order`` holds
+    every column, so only rows that repeat each other fully are equal in it: these stay
+    together, and the rows are staged once instead of twice.
     """
     keys = [_as_order(c) for c in order]
-    if not stable_input:
-        df = materialize(df, "sequence-input")
-    salted = df.withColumn(_SALT, F.monotonically_increasing_id())
+    if total_order:
+        salted, spread = df, keys
+    else:
+        df = df if stable_input else materialize(df, "sequence-input")
+        salted, spread = df.withColumn(_SALT, F.monotonically_increasing_id()), [*keys, F.col(_SALT)]
     ranged = (
-        salted.repartitionByRange(*keys, F.col(_SALT))
-        .sortWithinPartitions(*keys, F.col(_SALT))
+        salted.repartitionByRange(*spread)
+        .sortWithinPartitions(*spread)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(
             _POS,

@@ -131,8 +131,7 @@ def fact_rows(src: Sources, dims: dict[str, DataFrame]) -> DataFrame:
 def fact_single_source(src: Sources, dims: dict[str, DataFrame]) -> DataFrame:
     head = ["date_tk", "tournament_tk", "match_num", "player_tk"]
     order = head + [c for c in [*FACT_KEYS, *FACT_MEASURES] if c not in head]
-    keyed = materialize(fact_rows(src, dims), "fact-single-source")
-    return dense_sequence(keyed, order, "fact_player_match_tk", stable_input=True).select(*FACT_COLUMNS)
+    return dense_sequence(fact_rows(src, dims), order, "fact_player_match_tk", total_order=True).select(*FACT_COLUMNS)
 
 
 def load_single_source_star(src: Sources, store: TableStore, preview_rows: int = 5) -> DataFrame:

@@ -15,6 +15,7 @@ skewed keys (popular players, a very large tournament edition).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,11 +133,18 @@ def _wide_side(me: str, other: str, counter_prefix: str, is_winner: int) -> dict
     }
 
 
-def wide_staging_rows(batch: DataFrame) -> DataFrame:
-    """Fact staging rows from wide match rows: the winner's row, then the loser's."""
+def wide_staging_rows(batch: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
+    """Fact staging rows from wide match rows: the winner's row, then the loser's.
+
+    ``carry`` names columns that both rows take over, by the names they get.
+    """
+    carried = {name: F.col(c) for name, c in (carry or {}).items()}
     return unpivot_roles(
         batch,
-        {"winner": _wide_side("winner", "loser", "w", 1), "loser": _wide_side("loser", "winner", "l", 0)},
+        {
+            "winner": carried | _wide_side("winner", "loser", "w", 1),
+            "loser": carried | _wide_side("loser", "winner", "l", 0),
+        },
     )
 
 
@@ -203,16 +211,16 @@ def _align_pick(db: DataFrame, wide: DataFrame) -> DataFrame:
     return union_all([retype(db), retype(wide)], allow_missing=True)
 
 
-def dim_player(src: Sources) -> DataFrame:
+def players(src: Sources) -> DataFrame:
     """One row per player id: the database row if any, else the first batch
     appearance (winners before losers, each in match order)."""
     candidates = player_candidates(src).where(F.col("player_id").isNotNull() & F.col("name").isNotNull())
-    chosen = first_per_key(
-        candidates, ["player_id"], ["_pick"], ["name", "hand", "height", "country_name", "region"]
-    )
-    chosen = materialize(chosen, "dim-player")
-    numbered = dense_sequence(chosen, ["player_id", "name"], "player_tk", stable_input=True)
-    return numbered.select("player_tk", "player_id", "name", "hand", "height", "country_name", "region")
+    return first_per_key(candidates, ["player_id"], ["_pick"], ["name", "hand", "height", "country_name", "region"])
+
+
+def dim_player(src: Sources) -> DataFrame:
+    """The players with a dense key."""
+    return numbered_members("dim_player", players(src))
 
 
 def tournament_candidates(src: Sources) -> DataFrame:
@@ -254,12 +262,10 @@ def tournaments(src: Sources) -> DataFrame:
 
 def dim_tournament(src: Sources) -> DataFrame:
     """The tournaments with a dense key."""
-    chosen = materialize(tournaments(src), "dim-tournament")
-    numbered = dense_sequence(chosen, ["tournament_id", "name"], "tournament_tk", stable_input=True)
-    return numbered.select("tournament_tk", *chosen.columns)
+    return numbered_members("dim_tournament", tournaments(src))
 
 
-def dim_country(src: Sources) -> DataFrame:
+def countries(src: Sources) -> DataFrame:
     """One row per normalised country name: database data first (smallest id),
     else a name seen only in the batch with NULL id, population and region."""
     db = src.country.select(
@@ -284,20 +290,26 @@ def dim_country(src: Sources) -> DataFrame:
     chosen = first_per_key(
         candidates, ["name"], ["_source", "country_id", "population", "region"], ["country_id", "population", "region"]
     )
-    chosen = materialize(chosen, "dim-country")
-    numbered = dense_sequence(chosen, ["name"], "country_tk", stable_input=True)
-    return numbered.select("country_tk", "country_id", "name", "population", "region")
+    return chosen.select("country_id", "name", "population", "region")
 
 
-def dim_date(src: Sources) -> DataFrame:
+def dim_country(src: Sources) -> DataFrame:
+    """The countries with a dense key."""
+    return numbered_members("dim_country", countries(src))
+
+
+def dates(src: Sources) -> DataFrame:
     """Distinct tournament start dates of both sources with their calendar parts."""
-    dates = src.tournament.select(F.col("start_date").alias("date")).unionByName(
+    found = src.tournament.select(F.col("start_date").alias("date")).unionByName(
         src.batch.select(iso_date("tourney_date").alias("date"))
     )
-    distinct = materialize(dates.where(F.col("date").isNotNull()).distinct(), "dim-date")
-    numbered = dense_sequence(distinct, ["date"], "date_tk", stable_input=True)
-    parts = date_parts("date")
-    return numbered.select("date_tk", "date", *[v.alias(k) for k, v in parts.items()])
+    distinct = found.where(F.col("date").isNotNull()).distinct()
+    return distinct.select("date", *[v.alias(k) for k, v in date_parts("date").items()])
+
+
+def dim_date(src: Sources) -> DataFrame:
+    """The dates with a dense key."""
+    return numbered_members("dim_date", dates(src))
 
 
 def match_info_rows(src: Sources) -> DataFrame:
@@ -315,11 +327,40 @@ def match_info_rows(src: Sources) -> DataFrame:
     return db.unionByName(wide)
 
 
+def match_infos(src: Sources) -> DataFrame:
+    """Distinct attribute combinations, NULL equal to NULL."""
+    return match_info_rows(src).distinct()
+
+
 def dim_match_info(src: Sources) -> DataFrame:
-    """Distinct attribute combinations (NULL equal to NULL) with a dense key."""
-    distinct = materialize(match_info_rows(src).distinct(), "dim-match-info")
-    numbered = dense_sequence(distinct, MATCH_INFO_ORDER, "match_info_tk", stable_input=True)
-    return numbered.select("match_info_tk", *MATCH_INFO_COLUMNS)
+    """The attribute combinations with a dense key."""
+    return numbered_members("dim_match_info", match_infos(src))
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A dimension's key, what tells its members apart, the order that numbers them, and where they come from."""
+
+    key: str
+    natural: list[str]
+    order: list[str]
+    members: Callable[[Sources], DataFrame]
+
+
+DIMENSION_PLANS = {
+    "dim_player": Dimension("player_tk", ["player_id"], ["player_id", "name"], players),
+    "dim_tournament": Dimension("tournament_tk", ["tournament_id"], ["tournament_id", "name"], tournaments),
+    "dim_country": Dimension("country_tk", ["name"], ["name"], countries),
+    "dim_date": Dimension("date_tk", ["date"], ["date"], dates),
+    "dim_match_info": Dimension("match_info_tk", MATCH_INFO_COLUMNS, MATCH_INFO_ORDER, match_infos),
+}
+
+
+def numbered_members(name: str, members: DataFrame, start: int = 1) -> DataFrame:
+    """The members of a dimension with dense keys from ``start`` on."""
+    plan = DIMENSION_PLANS[name]
+    staged = materialize(members, name.replace("_", "-"))
+    return dense_sequence(staged, plan.order, plan.key, start, stable_input=True).select(plan.key, *members.columns)
 
 
 # ------------------------------------------------------------------------ fact
@@ -345,14 +386,12 @@ def keyed_fact_rows(staging: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     return rows.select(*FACT_KEYS, *FACT_MEASURES)
 
 
-def number_facts(keyed: DataFrame) -> DataFrame:
+def number_facts(keyed: DataFrame, start: int = 1) -> DataFrame:
     """Add the dense fact key in (date, tournament, match, player) order, ties
     broken by the remaining columns in stored order."""
     head = ["date_tk", "tournament_tk", "match_num", "player_tk"]
     order = head + [c for c in [*FACT_KEYS, *FACT_MEASURES] if c not in head]
-    # Stored rows read back alike when a task is retried, as numbering needs; the joins run once.
-    staged = materialize(keyed, "fact-keyed")
-    numbered = dense_sequence(staged, order, "fact_player_match_tk", stable_input=True)
+    numbered = dense_sequence(keyed, order, "fact_player_match_tk", start, total_order=True)
     return numbered.select(*FACT_COLUMNS)
 
 

@@ -100,6 +100,9 @@ MATCH_BATCH = schema_of(
     + ", winner_rank double, winner_rank_points double, loser_rank double, loser_rank_points double"
 )
 
+# Cleaned matches with the file and the day that brought them.
+MATCH_ARRIVALS = StructType([*schema_of("arrival_id bigint, arrived_on date").fields, *MATCH_BATCH.fields])
+
 VENUE_LOOKUP = schema_of("tourney_name string, tourney_city string, tourney_country string")
 IOC_COUNTRIES = schema_of("ioc string, country string")
 COUNTRY_STATS = schema_of("name string, population bigint, region string")
@@ -132,6 +135,7 @@ INPUT_TABLES: dict[str, StructType] = {
     "db_match": DB_MATCH,
     "db_player_match_stats": DB_PLAYER_MATCH_STATS,
     "match_batch": MATCH_BATCH,
+    "match_arrivals": MATCH_ARRIVALS,
 }
 
 # The five database tables and the names the relational model gives them.
@@ -151,3 +155,6 @@ STAGING_ROWS = schema_of(
     + ", ".join(f"{name} int" for name in COUNTER_NAMES)
     + ", rank_points int, minutes int"
 )
+
+# Staging rows with their arrival and their week, the tournament date as it was given.
+STAGED_ARRIVALS = StructType([*schema_of("arrival_id bigint, arrived_on date, week string").fields, *STAGING_ROWS.fields])

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from starforge import jobs
 from starforge.operators.clean import exact_medians, impute_median
 from starforge.operators.lookup import DuplicateLookupKey, decode_codes, lookup_enrich
 from starforge.operators.profile import duplicate_row_count, null_counts
@@ -140,3 +141,13 @@ def test_seed_text_keeps_what_is_not_a_whole_number(spark):
     cases = {"7d": "7d", "0x10p0": "0x10p0", "9007199254740993": "9007199254740993", " 7.0 ": "7", "0.0": "0", "7.5": "7.5", "Q": "Q"}
     rows = spark.createDataFrame([(k,) for k in cases], "seed string").select("seed", seed_text("seed").alias("text")).collect()
     assert {r.seed: r.text for r in rows} == cases
+
+
+@pytest.mark.parametrize(
+    ("job", "row"), [(jobs.normalize_id, ("2000-x1", 20000103, "A")), (jobs.parse_compact_date, ("2000-1", 20000231, "A"))]
+)
+def test_a_bad_value_fails_a_count_too(spark, tmp_path, job, row):
+    rows = spark.createDataFrame([("2000-1", 20000103, "A"), row], "tourney_id string, tourney_date int, tourney_level string")
+    rows.write.parquet(f"{tmp_path}/raw_matches.parquet")
+    with pytest.raises(Exception, match="not an integer|not a valid"):
+        job(spark, str(tmp_path)).count()
