@@ -28,6 +28,44 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+class ScratchTables:
+    """Steps of one job that are stored like those of :func:`materialize`, but dropped when the job no longer needs them.
+
+    While the block runs, Spark also removes the shuffle files of each step when the step ends.
+    """
+
+    _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS starforge_scratch LOCATION '{checkpoint_root(spark)}/starforge/scratch'")
+        self._names: dict[int, str] = {}
+
+    def __enter__(self) -> "ScratchTables":
+        self._before = self.spark.conf.get(self._CLEANUP, None)
+        self.spark.conf.set(self._CLEANUP, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._before is None:
+            self.spark.conf.unset(self._CLEANUP)
+        else:
+            self.spark.conf.set(self._CLEANUP, self._before)
+
+    def keep(self, df: DataFrame, label: str) -> DataFrame:
+        """Store ``df`` and read it back."""
+        name = f"starforge_scratch.{_check_name(label)}_{uuid.uuid4().hex}"
+        df.write.saveAsTable(name)
+        stored = self.spark.table(name)
+        self._names[id(stored)] = name
+        return stored
+
+    def drop(self, *stored: DataFrame) -> None:
+        """Delete what ``keep`` returned. Nothing that is still to run may read it."""
+        for df in stored:
+            self.spark.sql(f"DROP TABLE {self._names.pop(id(df))}")
+
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
