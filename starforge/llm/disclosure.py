@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.bit_table import build, may_hold
 from starforge.llm.words import mix, text_blocks
 from starforge.sources.store import materialize
 
@@ -37,8 +38,6 @@ NEAR_CHARACTERS = 160
 LEAST_CONTEXTS = 3
 REVEALED_SHARE = 0.9
 COMMON_BITS = 5.0
-# Bits of the table by which workers skip terms.
-TABLE_BITS = 1 << 26
 # Bytes of text whose terms are hashed at once.
 _PIECE = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -160,25 +159,10 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, pa.list_(_SPAN)), pa.array(near, pa.list_(_SEEN))], ["id", "digest", "spans", "near"])
 
 
-def term_table(found: DataFrame) -> np.ndarray:
-    """The bit table of the column ``term``: always ``TABLE_BITS`` / 8 bytes, whatever the number of terms."""
-    slot = F.pmod("term", F.lit(TABLE_BITS))
-    parts = found.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(32767)).alias("bits")).collect()
-    table = np.zeros(TABLE_BITS // 8, np.uint8)
-    for part in parts:
-        table[part.part * 4096 : (part.part + 1) * 4096] = np.frombuffer(part.bits, np.uint8)
-    return table
-
-
-def _in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes.view(np.int64) % TABLE_BITS
-    return table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
-
-
 def _hits(table: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For the terms of ``texts`` that are in the table: the text's number, the hash, start and end in the joined texts."""
     hashes, starts, ends = terms(b" ".join(texts))
-    kept = _in_table(table, hashes)
+    kept = may_hold(table, hashes)
     bounds = np.cumsum([len(t) + 1 for t in texts])
     return np.searchsorted(bounds, starts[kept], side="right"), hashes[kept].view(np.int64), starts[kept], ends[kept]
 
@@ -228,7 +212,7 @@ def disclosing_terms(found: DataFrame, rows: DataFrame) -> DataFrame:
         .where(F.col("contexts") >= LEAST_CONTEXTS)
     )
     pairs = materialize(pairs, "terms-near-entities")
-    counts = rows.select("text").mapInArrow(_document_counts(term_table(pairs)), "term long, documents long")
+    counts = rows.select("text").mapInArrow(_document_counts(build(pairs, "term")), "term long, documents long")
     counts = counts.groupBy("term").agg(F.sum("documents").alias("documents"))
     own = near.groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity"))
     information = F.log2(F.lit(found.count()) / F.col("of_entity"))
@@ -249,7 +233,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -
     found = rows.mapInArrow(_found, f"id {kind}, digest long, spans {span}, near array<struct<entity:string,context:bigint,terms:array<bigint>>>")
     found = materialize(found, "entities")
     revealing = materialize(disclosing_terms(found, rows), "disclosing-terms")
-    places = rows.mapInArrow(_places(term_table(revealing)), f"id {kind}, digest long, term long, start long, end long").join(revealing, "term", "left_semi")
+    places = rows.mapInArrow(_places(build(revealing, "term")), f"id {kind}, digest long, term long, start long, end long").join(revealing, "term", "left_semi")
     marked = places.groupBy(F.col("id").alias("of"), F.col("digest").alias("with")).agg(
         F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("marked")
     )

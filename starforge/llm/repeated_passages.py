@@ -5,10 +5,15 @@ them. A suffix is compared by its first ``length`` bytes. Its sample is the
 smallest hash among the ``GRAM``-byte strings inside these bytes, so equal beginnings
 always have equal samples. Neighbouring suffixes with one sample form a run.
 
-Only one row per run is shuffled. A run whose bytes also stand in a document with a smaller id is
+A first pass finds the samples that two documents share. Only runs with such a sample go on, one row
+for each. A run whose bytes also stand in a document with a smaller id is
 repeated as a whole. Where runs share their sample but not their bytes, which
 happens at the ends of a common passage, their single suffixes are compared in a second step. Spark's
-external sort and partial aggregation carry both steps, so no task holds a shard in memory.
+external sort and partial aggregation carry all steps, so no task holds a shard in memory, and every stored step is
+dropped when the next ones no longer read it.
+
+Texts are hashed in pieces of about a megabyte, short ones together and long ones piece by piece. Beside its pieces, a
+worker holds a long text about four times.
 
 An absent text is empty. Rows without an id are left as they are and remove nothing; rows that repeat an id are one document.
 """
@@ -16,17 +21,24 @@ An absent text is empty. Rows without an id are left as they are and remove noth
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm import bit_table
 from starforge.llm.words import mix
-from starforge.sources.store import materialize
+from starforge.sources.store import ScratchTables
 
 LENGTH = 50
 GRAM = 26
+# Suffixes that are hashed at once.
+PIECE = 1 << 20
+# Bits of the table of shared samples.
+TABLE_BITS = 1 << 27
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,98 +70,201 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def suffix_runs(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the ``length``-byte beginnings, and per run its start, its sample and a hash of its suffixes."""
-    if len(text) < length:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
-    data = np.frombuffer(text, np.uint8)
-    whole = _hashes(data, length)
-    sample = _least(_hashes(data, GRAM), length - GRAM + 1)
-    starts = np.flatnonzero(np.concatenate(([True], sample[1:] != sample[:-1])))
-    place = np.arange(len(whole)) - np.repeat(starts, np.diff(np.append(starts, len(whole))))
-    content = mix(np.add.reduceat(mix(whole + place.astype(np.uint64) * _BASE), starts))
-    return whole, starts, sample[starts], content
+@dataclass
+class Suffixes:
+    """The suffixes of some pieces of text that have ``length`` bytes or more.
+
+    A piece is a stretch of one text: ``rows`` and ``offsets`` say of which one and from where on.
+    """
+
+    rows: np.ndarray
+    offsets: np.ndarray
+    data: np.ndarray
+    begins: np.ndarray
+    length: int
+
+    def __post_init__(self):
+        sizes = np.diff(np.append(self.begins, len(self.data))) - self.length + 1
+        self.piece = np.repeat(np.arange(len(sizes)), sizes)
+        # Where each suffix begins in the joined pieces.
+        self.at = np.arange(len(self.piece)) + (self.piece * (self.length - 1))
+
+    def samples(self) -> np.ndarray:
+        return _least(_hashes(self.data, GRAM), self.length - GRAM + 1)[self.at]
+
+    def hashes(self) -> np.ndarray:
+        return _hashes(self.data, self.length)[self.at]
+
+    def runs(self, hashes: np.ndarray, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each run begins among the suffixes, how many it has, and one hash for all of them."""
+        first = np.concatenate([[True], (samples[1:] != samples[:-1]) | (self.piece[1:] != self.piece[:-1])])
+        starts = np.flatnonzero(first)
+        sizes = np.diff(np.append(starts, len(samples)))
+        place = np.arange(len(samples)) - np.repeat(starts, sizes)
+        return starts, sizes, mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * _BASE), starts))
+
+
+def suffix_pieces(texts: pa.Array, length: int, size_of_piece: int) -> Iterator[Suffixes]:
+    """All suffixes of ``texts``, about ``size_of_piece`` at a time. Pieces of one text overlap, so each suffix is in one of them."""
+    found: list[tuple[int, int, bytes]] = []
+    size = 0
+
+    def joined() -> Suffixes:
+        rows, offsets, parts = zip(*found, strict=True)
+        begins = np.cumsum([0, *map(len, parts[:-1])])
+        return Suffixes(np.array(rows), np.array(offsets), np.frombuffer(b"".join(parts), np.uint8), begins, length)
+
+    for row, text in enumerate(texts):
+        data = memoryview(text.as_buffer()) if text.is_valid else b""
+        for offset in range(0, len(data) - length + 1, size_of_piece):
+            found.append((row, offset, bytes(data[offset : offset + size_of_piece + length - 1])))
+            size += len(found[-1][2])
+            if size >= size_of_piece:
+                yield joined()
+                found, size = [], 0
+    if found:
+        yield joined()
 
 
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _runs(length: int):
+def _distinct(rows: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
+    """The places of one of each group of equal entries."""
+    order = np.lexsort((*hashes, rows))
+    changed = np.zeros(max(0, len(order) - 1), bool)
+    for values in (rows, *hashes):
+        changed |= values[order][1:] != values[order][:-1]
+    return order[np.concatenate([np.ones(min(1, len(order)), bool), changed])]
+
+
+def _samples(length: int, piece: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text in enumerate(batch.column(1).cast(pa.binary())):
-                _, _, sample, content = suffix_runs(text.as_py(), length)
-                if len(sample):
-                    ids = batch.column(0).take(pa.array(np.full(len(sample), i)))
-                    yield pa.RecordBatch.from_arrays([ids, _signed(sample), _signed(content)], ["id", "sample", "run"])
+            for suffixes in suffix_pieces(batch.column(1).cast(pa.binary()), length, piece):
+                samples = suffixes.samples()
+                rows = suffixes.rows[suffixes.piece]
+                first = np.flatnonzero(np.concatenate([[True], (samples[1:] != samples[:-1]) | (rows[1:] != rows[:-1])]))
+                rows, samples = rows[first], samples[first]
+                one = _distinct(rows, samples)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[one])), _signed(samples[one])], ["id", "sample"])
 
     return run
 
 
-def _as_hashes(values: pa.Scalar) -> np.ndarray:
-    return np.array(values.as_py() or [], np.int64).view(np.uint64)
+def _runs(length: int, piece: int, shared: np.ndarray):
+    """The runs whose sample may be one of the ``shared`` ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for suffixes in suffix_pieces(batch.column(1).cast(pa.binary()), length, piece):
+                samples = suffixes.samples()
+                starts, _, content = suffixes.runs(suffixes.hashes(), samples)
+                kept = np.flatnonzero(bit_table.may_hold(shared, samples[starts]))
+                rows, samples, content = suffixes.rows[suffixes.piece[starts[kept]]], samples[starts[kept]], content[kept]
+                one = _distinct(rows, samples, content)
+                columns = [batch.column(0).take(pa.array(rows[one])), _signed(samples[one]), _signed(content[one])]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "sample", "run"])
+
+    return run
+
+
+def _of_rows(lists: pa.Array) -> np.ndarray:
+    """One hash for each entry of each list, different for equal entries of different rows."""
+    rows = np.repeat(np.arange(len(lists)), np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
+    return _in_row(rows, lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+
+
+def _in_row(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return mix(hashes + mix(rows.astype(np.uint64) + np.uint64(1)))
 
 
-def _single_suffixes(length: int):
+def _single_suffixes(length: int, piece: int):
     """The suffix hashes of the runs listed in the third column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (text, runs) in enumerate(zip(batch.column(1).cast(pa.binary()), batch.column(2), strict=True)):
-                whole, starts, _, content = suffix_runs(text.as_py(), length)
-                sizes = np.diff(np.append(starts, len(whole)))
-                found = np.unique(whole[np.repeat(np.isin(content, _as_hashes(runs)), sizes)])
-                ids = batch.column(0).take(pa.array(np.full(len(found), i)))
-                yield pa.RecordBatch.from_arrays([ids, _signed(found)], ["id", "suffix"])
+            listed = _of_rows(batch.column(2))
+            for suffixes in suffix_pieces(batch.column(1).cast(pa.binary()), length, piece):
+                hashes = suffixes.hashes()
+                starts, sizes, content = suffixes.runs(hashes, suffixes.samples())
+                opened = np.repeat(np.isin(_in_row(suffixes.rows[suffixes.piece[starts]], content), listed), sizes)
+                rows, hashes = suffixes.rows[suffixes.piece[opened]], hashes[opened]
+                one = _distinct(rows, hashes)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[one])), _signed(hashes[one])], ["id", "suffix"])
 
     return run
 
 
-def _without(length: int):
+def _repeated_bytes(texts: pa.Array, runs: np.ndarray, single: np.ndarray, length: int, piece: int) -> dict[int, np.ndarray]:
+    """For each text with a repeated suffix, which of its bytes such suffixes cover."""
+    covered: dict[int, np.ndarray] = {}
+    for suffixes in suffix_pieces(texts, length, piece):
+        hashes = suffixes.hashes()
+        starts, sizes, content = suffixes.runs(hashes, suffixes.samples())
+        rows = suffixes.rows[suffixes.piece]
+        repeated = np.repeat(np.isin(_in_row(rows[starts], content), runs), sizes) | np.isin(_in_row(rows, hashes), single)
+        edges = np.zeros(len(suffixes.data) + 1, np.int32)
+        edges[suffixes.at[repeated]] += 1
+        edges[suffixes.at[repeated] + length] -= 1
+        gone = np.cumsum(edges)[:-1] > 0
+        ends = np.append(suffixes.begins[1:], len(gone))
+        for i in np.unique(suffixes.piece[repeated]):
+            row, offset, part = int(suffixes.rows[i]), suffixes.offsets[i], gone[suffixes.begins[i] : ends[i]]
+            if row not in covered:
+                covered[row] = np.zeros(len(texts[row].as_buffer()), bool)
+            covered[row][offset : offset + len(part)] |= part
+    return covered
+
+
+def _without(length: int, piece: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            texts = batch.column(1).cast(pa.binary())
+            listed = pc.or_(batch.column(2).is_valid(), batch.column(3).is_valid())
+            some = np.flatnonzero(listed.to_numpy(zero_copy_only=False))
+            part = batch.take(pa.array(some))
+            covered = _repeated_bytes(part.column(1).cast(pa.binary()), _of_rows(part.column(2)), _of_rows(part.column(3)), length, piece)
+            covered = {int(some[i]): bytes_gone for i, bytes_gone in covered.items()}
             kept, removed, spans = [], [], []
-            for text, runs, suffixes in zip(batch.column(1).cast(pa.binary()), batch.column(2), batch.column(3), strict=True):
-                data = text.as_py()
-                gone = np.zeros(len(data) + 1, np.int64)
-                if runs.is_valid or suffixes.is_valid:
-                    whole, starts, _, content = suffix_runs(data, length)
-                    sizes = np.diff(np.append(starts, len(whole)))
-                    repeated = np.repeat(np.isin(content, _as_hashes(runs)), sizes) | np.isin(whole, _as_hashes(suffixes))
-                    at = np.flatnonzero(repeated)
-                    gone[at] += 1
-                    gone[at + length] -= 1
-                covered = np.cumsum(gone)[:-1] > 0
-                kept.append(np.frombuffer(data, np.uint8)[~covered].tobytes())
-                removed.append(int(covered.sum()))
-                spans.append(int((covered & ~np.concatenate(([False], covered[:-1]))).sum()) if len(data) else 0)
-            columns = [pa.array([len(t.as_py()) for t in batch.column(1).cast(pa.binary())], pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
+            for i, text in enumerate(texts):
+                data, gone = text.as_buffer(), covered.get(i)
+                kept.append(data if gone is None else np.frombuffer(data, np.uint8)[~gone].tobytes())
+                removed.append(0 if gone is None else int(gone.sum()))
+                spans.append(0 if gone is None else int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+            columns = [pa.array([len(t.as_buffer()) for t in texts], pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(map(bytes, kept), pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return run
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = LENGTH, piece: int = PIECE) -> DataFrame:
     """Per row of ``docs``: its id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and the bytes ``kept``."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     with_id = rows.where("id is not null")
-    runs = with_id.mapInArrow(_runs(length), f"id {kind}, sample long, run long")
-    runs = materialize(runs, "suffix-runs")
-    firsts = runs.groupBy("sample", "run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    firsts = materialize(firsts, "first-runs")
-    repeated = runs.join(firsts.where("first != last").select("sample", "run", "first"), ["sample", "run"]).where("id > first")
-    # Lists of one document's runs or suffixes are bounded by its own text.
-    whole = materialize(repeated.groupBy("id").agg(F.collect_set("run").alias("runs")), "repeated-runs")
-
-    unlike = firsts.groupBy("sample").agg(F.min("run").alias("one"), F.max("run").alias("other")).where("one != other")
-    opened = firsts.join(unlike.select("sample"), "sample", "left_semi").groupBy(F.col("first").alias("id")).agg(F.collect_set("run").alias("open"))
-    single = materialize(with_id.join(opened, "id").select("id", "text", "open").mapInArrow(_single_suffixes(length), f"id {kind}, suffix long"), "suffixes")
-    earliest = single.groupBy("suffix").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    later = single.join(earliest.select("suffix", "first"), "suffix").where("id > first")
-    suffixes = later.groupBy("id").agg(F.collect_set("suffix").alias("suffixes"))
+    two = F.min("id") != F.max("id")
+    with ScratchTables(docs.sparkSession) as scratch:
+        samples = with_id.mapInArrow(_samples(length, piece), f"id {kind}, sample long")
+        shared = bit_table.build(samples.groupBy("sample").agg(two.alias("two")).where("two"), "sample", TABLE_BITS)
+        runs = scratch.keep(with_id.mapInArrow(_runs(length, piece, shared), f"id {kind}, sample long, run long"), "runs")
+        firsts = scratch.keep(runs.groupBy("sample", "run").agg(F.min("id").alias("first"), F.max("id").alias("last")), "firsts")
+        repeated = runs.join(firsts.where("first != last").select("sample", "run", "first"), ["sample", "run"]).where("id > first")
+        # Lists of one document's runs or suffixes are bounded by its own text.
+        whole = scratch.keep(repeated.groupBy("id").agg(F.collect_set("run").alias("runs")), "repeated")
+        scratch.drop(runs)
+
+        unlike = firsts.groupBy("sample").agg((F.min("run") != F.max("run")).alias("unlike")).where("unlike").select("sample")
+        opened = firsts.join(unlike, "sample", "left_semi").groupBy(F.col("first").alias("id")).agg(F.collect_set("run").alias("open"))
+        single = with_id.join(opened, "id").select("id", "text", "open").mapInArrow(_single_suffixes(length, piece), f"id {kind}, suffix long")
+        single = scratch.keep(single, "suffixes")
+        scratch.drop(firsts)
+        earliest = single.groupBy("suffix").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+        later = single.join(earliest.select("suffix", "first"), "suffix").where("id > first")
+        suffixes = scratch.keep(later.groupBy("id").agg(F.collect_set("suffix").alias("suffixes")), "later")
+        scratch.drop(single)
 
     joined = rows.join(whole, "id", "left").join(suffixes, "id", "left").select("id", "text", "runs", "suffixes")
-    out = joined.mapInArrow(_without(length), f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    out = joined.mapInArrow(_without(length, piece), f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("id", id_col)

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from starforge.llm.repeated_passages import drop_repeated_passages
 
 
@@ -18,14 +20,15 @@ def _plain(rows, length=50):
     return out
 
 
-def test_removed_bytes_equal_a_plain_search(spark):
+@pytest.mark.parametrize("piece", [1 << 20, 61])
+def test_removed_bytes_equal_a_plain_search(spark, piece):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdeé ") for _ in range(7))
     passages = ["".join(word() for _ in range(n)) for n in (7, 8, 9, 30, 100)]
     rows = [(i, "".join(rng.choice([*passages, word(), word() * 3]) for _ in range(rng.randrange(12)))) for i in range(120)]
     rows += [(200, None), (201, ""), (202, "a" * 49), (203, "a" * 50), (204, "a" * 400), (205, "a" * 60 + "b" * 60), (206, rows[5][1]), (207, "ab" * 90), (208, "ba" * 90)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_passages(docs).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_passages(docs, piece=piece).collect()}
     assert got == _plain(rows)
     assert drop_repeated_passages(docs.limit(0)).count() == 0
     nobody = spark.createDataFrame([(None, "x" * 80), (None, "x" * 80)], docs.schema)
