@@ -12,7 +12,7 @@ happens at the ends of a common passage, their single suffixes are compared in a
 external sort and partial aggregation carry all steps, so no task holds a shard in memory, and every stored step is
 dropped when the next ones no longer read it.
 
-Texts are hashed in pieces of about a megabyte, short ones together and long ones piece by piece. Beside its pieces, a
+Texts are hashed in pieces of about 64 kB, short ones together and long ones piece by piece. Beside its pieces, a
 worker holds a long text about four times.
 
 An absent text is empty. Rows without an id are left as they are and remove nothing; rows that repeat an id are one document.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,28 +37,29 @@ from starforge.sources.store import ScratchTables
 LENGTH = 50
 GRAM = 26
 # Suffixes that are hashed at once.
-PIECE = 1 << 20
+PIECE = 1 << 16
 # Bits of the table of shared samples.
 TABLE_BITS = 1 << 27
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from each position on, by doubling."""
-    values = mix((data.astype(np.uint64) + np.uint64(1)) * _BASE)
-    out, done, size = None, 0, 1
-    while True:
-        if length & size:
-            if out is None:
-                out = values
-            else:
-                n = len(values) - done
-                out = mix(out[: max(0, n)] * _BASE + values[done:])
-            done += size
-        if done == length:
-            return out
-        values = mix(values[:-size] * _BASE + values[size:]) if len(values) > size else values[:0]
-        size *= 2
+_BASE = 0x9E3779B97F4A7C15
+# A random number for each byte.
+_VALUES = np.random.default_rng(10).integers(1, 1 << 63, 256, dtype=np.uint64)
+
+
+@lru_cache
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``count`` powers of an odd number and of its inverse, modulo 2**64."""
+    bases = (_BASE, pow(_BASE, -1, 1 << 64))
+    up, down = (np.multiply.accumulate(np.array([1] + [base] * (count - 1), np.uint64)) for base in bases)
+    return up, down
+
+
+def _window_hashes(data: np.ndarray, *lengths: int) -> Iterator[np.ndarray]:
+    """For each length, a 64-bit hash of that many bytes from each position on, from one running sum."""
+    up, down = _powers(1 << int(len(data)).bit_length())
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * up[: len(data)], out=total[1:])
+    for length in lengths:
+        yield mix((total[length:] - total[:-length]) * down[: len(data) - length + 1])
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -90,10 +92,12 @@ class Suffixes:
         self.at = np.arange(len(self.piece)) + (self.piece * (self.length - 1))
 
     def samples(self) -> np.ndarray:
-        return _least(_hashes(self.data, GRAM), self.length - GRAM + 1)[self.at]
+        (grams,) = _window_hashes(self.data, GRAM)
+        return _least(grams, self.length - GRAM + 1)[self.at]
 
-    def hashes(self) -> np.ndarray:
-        return _hashes(self.data, self.length)[self.at]
+    def hashes_and_samples(self) -> tuple[np.ndarray, np.ndarray]:
+        hashes, grams = _window_hashes(self.data, self.length, GRAM)
+        return hashes[self.at], _least(grams, self.length - GRAM + 1)[self.at]
 
     def runs(self, hashes: np.ndarray, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each run begins among the suffixes, how many it has, and one hash for all of them."""
@@ -101,7 +105,7 @@ class Suffixes:
         starts = np.flatnonzero(first)
         sizes = np.diff(np.append(starts, len(samples)))
         place = np.arange(len(samples)) - np.repeat(starts, sizes)
-        return starts, sizes, mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * _BASE), starts))
+        return starts, sizes, mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * np.uint64(_BASE)), starts))
 
 
 def suffix_pieces(texts: pa.Array, length: int, size_of_piece: int) -> Iterator[Suffixes]:
@@ -159,8 +163,8 @@ def _runs(length: int, piece: int, shared: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for suffixes in suffix_pieces(batch.column(1).cast(pa.binary()), length, piece):
-                samples = suffixes.samples()
-                starts, _, content = suffixes.runs(suffixes.hashes(), samples)
+                hashes, samples = suffixes.hashes_and_samples()
+                starts, _, content = suffixes.runs(hashes, samples)
                 kept = np.flatnonzero(bit_table.may_hold(shared, samples[starts]))
                 rows, samples, content = suffixes.rows[suffixes.piece[starts[kept]]], samples[starts[kept]], content[kept]
                 one = _distinct(rows, samples, content)
@@ -187,8 +191,8 @@ def _single_suffixes(length: int, piece: int):
         for batch in batches:
             listed = _of_rows(batch.column(2))
             for suffixes in suffix_pieces(batch.column(1).cast(pa.binary()), length, piece):
-                hashes = suffixes.hashes()
-                starts, sizes, content = suffixes.runs(hashes, suffixes.samples())
+                hashes, samples = suffixes.hashes_and_samples()
+                starts, sizes, content = suffixes.runs(hashes, samples)
                 opened = np.repeat(np.isin(_in_row(suffixes.rows[suffixes.piece[starts]], content), listed), sizes)
                 rows, hashes = suffixes.rows[suffixes.piece[opened]], hashes[opened]
                 one = _distinct(rows, hashes)
@@ -201,8 +205,8 @@ def _repeated_bytes(texts: pa.Array, runs: np.ndarray, single: np.ndarray, lengt
     """For each text with a repeated suffix, which of its bytes such suffixes cover."""
     covered: dict[int, np.ndarray] = {}
     for suffixes in suffix_pieces(texts, length, piece):
-        hashes = suffixes.hashes()
-        starts, sizes, content = suffixes.runs(hashes, suffixes.samples())
+        hashes, samples = suffixes.hashes_and_samples()
+        starts, sizes, content = suffixes.runs(hashes, samples)
         rows = suffixes.rows[suffixes.piece]
         repeated = np.repeat(np.isin(_in_row(rows[starts], content), runs), sizes) | np.isin(_in_row(rows, hashes), single)
         edges = np.zeros(len(suffixes.data) + 1, np.int32)
