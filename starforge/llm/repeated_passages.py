@@ -174,13 +174,23 @@ def _runs(length: int, piece: int, shared: np.ndarray):
     return run
 
 
-def _of_rows(lists: pa.Array) -> np.ndarray:
-    """One hash for each entry of each list, different for equal entries of different rows."""
-    rows = np.repeat(np.arange(len(lists)), np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
-    return _in_row(rows, lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+class Listed:
+    """The hashes that a column lists for each row of a batch."""
+
+    def __init__(self, lists: pa.Array):
+        sizes = pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.bounds = np.concatenate([[0], np.cumsum(sizes)])
+        hashes = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        self.keys = _in_row(np.repeat(np.arange(len(lists)), sizes), hashes)
+
+    def hold(self, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """For each hash, whether the list of its row has it. ``rows`` ascend."""
+        near = self.keys[self.bounds[rows[0]] : self.bounds[rows[-1] + 1]]
+        return np.isin(_in_row(rows, hashes), near) if len(near) else np.zeros(len(rows), bool)
 
 
 def _in_row(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The hashes, told apart by their rows."""
     return mix(hashes + mix(rows.astype(np.uint64) + np.uint64(1)))
 
 
@@ -189,11 +199,11 @@ def _single_suffixes(length: int, piece: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            listed = _of_rows(batch.column(2))
+            listed = Listed(batch.column(2))
             for suffixes in suffix_pieces(batch.column(1).cast(pa.binary()), length, piece):
                 hashes, samples = suffixes.hashes_and_samples()
                 starts, sizes, content = suffixes.runs(hashes, samples)
-                opened = np.repeat(np.isin(_in_row(suffixes.rows[suffixes.piece[starts]], content), listed), sizes)
+                opened = np.repeat(listed.hold(suffixes.rows[suffixes.piece[starts]], content), sizes)
                 rows, hashes = suffixes.rows[suffixes.piece[opened]], hashes[opened]
                 one = _distinct(rows, hashes)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[one])), _signed(hashes[one])], ["id", "suffix"])
@@ -201,14 +211,14 @@ def _single_suffixes(length: int, piece: int):
     return run
 
 
-def _repeated_bytes(texts: pa.Array, runs: np.ndarray, single: np.ndarray, length: int, piece: int) -> dict[int, np.ndarray]:
+def _repeated_bytes(texts: pa.Array, runs: Listed, single: Listed, length: int, piece: int) -> dict[int, np.ndarray]:
     """For each text with a repeated suffix, which of its bytes such suffixes cover."""
     covered: dict[int, np.ndarray] = {}
     for suffixes in suffix_pieces(texts, length, piece):
         hashes, samples = suffixes.hashes_and_samples()
         starts, sizes, content = suffixes.runs(hashes, samples)
         rows = suffixes.rows[suffixes.piece]
-        repeated = np.repeat(np.isin(_in_row(rows[starts], content), runs), sizes) | np.isin(_in_row(rows, hashes), single)
+        repeated = np.repeat(runs.hold(rows[starts], content), sizes) | single.hold(rows, hashes)
         edges = np.zeros(len(suffixes.data) + 1, np.int32)
         edges[suffixes.at[repeated]] += 1
         edges[suffixes.at[repeated] + length] -= 1
@@ -229,7 +239,7 @@ def _without(length: int, piece: int):
             listed = pc.or_(batch.column(2).is_valid(), batch.column(3).is_valid())
             some = np.flatnonzero(listed.to_numpy(zero_copy_only=False))
             part = batch.take(pa.array(some))
-            covered = _repeated_bytes(part.column(1).cast(pa.binary()), _of_rows(part.column(2)), _of_rows(part.column(3)), length, piece)
+            covered = _repeated_bytes(part.column(1).cast(pa.binary()), Listed(part.column(2)), Listed(part.column(3)), length, piece)
             covered = {int(some[i]): bytes_gone for i, bytes_gone in covered.items()}
             kept, removed, spans = [], [], []
             for i, text in enumerate(texts):
