@@ -1,7 +1,7 @@
 """Removing lines that a later document shares with an earlier one.
 
 Every block of lines that just reaches ``LEAST_CHARACTERS`` leads to the first document that holds
-the same block, and so does each line. A document then has at most three partners for each of its lines,
+the same block. A document then has at most two partners for each of its lines,
 and no pairs inside a group of copies are listed. The two documents are aligned by patience diff: equal
 beginnings and ends are aligned first, then the longest run of lines that occur once in either and keep their order in
 both, and the stretches between these in the same way; a stretch without such lines gets an ordinary
@@ -102,41 +102,46 @@ def _ordinary(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def _aligned(earlier: list[int], later: list[int]) -> list[int]:
-    """The places in ``later`` that patience diff aligns with equal lines of ``earlier``."""
-    out: list[int] = []
+def _aligned(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
+    """The places (in ``later``, in ``earlier``) of equal lines that patience diff aligns."""
+    out: list[tuple[int, int]] = []
     open_stretches = [(0, len(earlier), 0, len(later))]
     while open_stretches:
         a, end_a, b, end_b = open_stretches.pop()
         while a < end_a and b < end_b and earlier[a] == later[b]:
-            out.append(b)
+            out.append((b, a))
             a, b = a + 1, b + 1
         while a < end_a and b < end_b and earlier[end_a - 1] == later[end_b - 1]:
             end_a, end_b = end_a - 1, end_b - 1
-            out.append(end_b)
+            out.append((end_b, end_a))
         count_a, count_b = Counter(earlier[a:end_a]), Counter(later[b:end_b])
         place = {h: i for i, h in enumerate(earlier[a:end_a], a) if count_a[h] == count_b[h] == 1}
         fixed = _in_order([(j, place[h]) for j, h in enumerate(later[b:end_b], b) if h in place])
         if fixed:
             for j, i in fixed:
-                out.append(j)
+                out.append((j, i))
                 open_stretches.append((a, i, b, j))
                 a, b = i + 1, j + 1
             open_stretches.append((a, end_a, b, end_b))
         else:
             # Lines that only one side has are in no common subsequence.
-            left = [h for h in earlier[a:end_a] if h in count_b]
+            left = [i for i in range(a, end_a) if earlier[i] in count_b]
             right = [j for j in range(b, end_b) if later[j] in count_a]
-            out += [right[j] for _, j in _ordinary(left, [later[j] for j in right])]
+            out += [(right[j], left[i]) for i, j in _ordinary([earlier[i] for i in left], [later[j] for j in right])]
     return sorted(out)
 
 
 def aligned_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Blocks (start, end) of ``later`` that patience diff aligns with equal lines of ``earlier``."""
+    """Blocks (start, end) of ``later`` that patience diff aligns with equal lines of ``earlier``.
+
+    The lines of a block follow each other in both documents.
+    """
     blocks: list[tuple[int, int]] = []
-    for line in _aligned(earlier, later):
-        start = blocks.pop()[0] if blocks and blocks[-1][1] == line else line
+    before = None
+    for line, other in _aligned(earlier, later):
+        start = blocks.pop()[0] if (line - 1, other - 1) == before else line
         blocks.append((start, line + 1))
+        before = line, other
     return blocks
 
 
@@ -175,9 +180,7 @@ def _leads(least: int):
         for batch in batches:
             out = []
             for hashes, sizes in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                keys = {h for h, n in zip(hashes, sizes, strict=True) if n}
-                keys.update(_key(hashes[start:end]) for start, end in least_blocks(sizes, least) if end - start > 1)
-                out.append(list(keys))
+                out.append(list({_key(hashes[start:end]) for start, end in least_blocks(sizes, least)}))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int64()))], ["id", "keys"])
 
     return run
@@ -238,7 +241,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     partners = each.join(first.select("key", "earlier"), "key").where("id != earlier").select("id", "earlier").distinct()
     pairs = partners.join(hashed, "id").join(hashed.select(F.col("id").alias("earlier"), F.col("hashes").alias("before")), "earlier")
     shared = pairs.select("id", "before", "hashes", "sizes").mapInArrow(_shared(least), f"id {kind}, lines array<int>").where(F.size("lines") > 0)
-    # A document has at most three partners for each line, so its list is bounded by its own text.
+    # A document has at most two partners for each line, so its list is bounded by its own text.
     removed = shared.groupBy("id").agg(F.collect_list("lines").alias("removed"))
     return (
         rows.join(removed, "id", "left")

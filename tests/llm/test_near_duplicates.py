@@ -161,7 +161,7 @@ def test_repeated_lines_get_a_longest_alignment(monkeypatch, table_bits):
         assert all(i < k and j < m for (i, j), (k, m) in itertools.pairwise(pairs))
 
 
-def test_no_block_of_an_earlier_document_stays(spark):
+def test_just_the_blocks_of_earlier_documents_go(spark):
     rng = random.Random(5)
     lines = ["", "", *[f"{i} " + "short" * (i % 4) for i in range(12)], *[f"{i} " + "a longer line " * 3 for i in range(6)]]
     texts = [[rng.choice(lines) for _ in range(rng.randrange(1, 14))] for _ in range(150)]
@@ -173,10 +173,20 @@ def test_no_block_of_an_earlier_document_stays(spark):
         shared = {line for a in range(len(text)) for b in range(a + 1, len(text) + 1) if tuple(text[a:b]) in before for line in range(a, b)}
         assert got[i].n_removed_lines >= len(shared)
         left = got[i].text.split("\n")
-        assert not Counter(left) - Counter(line for k, line in enumerate(text) if k not in shared) - Counter([""])
+        # Blank lines at the ends of a block may go or stay.
+        assert Counter(filter(None, left)) == Counter(line for k, line in enumerate(text) if line and k not in shared)
         before |= blocks(text)
 
 
+def test_labels_of_a_form_are_no_block(spark):
+    # Names and answers are made up for this test.
+    labels = ["Name of the applicant", "Place of residence", "Reason for applying"]
+    filled = "\n".join(line for label in labels for line in (label, "an answer"))
+    docs = spark.createDataFrame([(1, filled), (2, "\n".join(labels)), (3, "\n".join(labels))], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed_lines for r in drop_shared_lines(docs).collect()} == {1: 0, 2: 0, 3: 3}
+    assert aligned_blocks([1, 9, 2, 3], [1, 2, 3]) == [(0, 1), (1, 3)]
+
+
 def test_shared_lines_leave_the_later_document(spark):
     passage = "a passage of one line that is long enough\nand its second line"
     rows = [
