@@ -28,7 +28,10 @@ SAMPLE = 500
 SAMPLE_CHAINS = 1000
 TABLE = 1 << 17
 UNKNOWN = "und"
+# Signs such as fractions are no digits to a pattern, so what it finds is searched for letters once more.
 _WORD = re.compile(r"[^\W\d_]+")
+# Numbers in one batch of label scores while a model is fitted.
+_BATCH = 1 << 22
 _REMEMBERED = 200_000
 _FEATURES = 16
 # Letters of a word whose triples all have room among its features.
@@ -38,7 +41,10 @@ _LONGEST = _FEATURES - 5
 def words_of(text: str) -> list[str]:
     """The words of ``text`` in lower case; longer runs of letters are cut into about equal pieces."""
     words = []
-    for word in _WORD.findall(text):
+    runs = _WORD.findall(text)
+    if not all(map(str.isalpha, runs)):
+        runs = [w for run in runs for w in "".join(c if c.isalpha() else " " for c in run).split()]
+    for word in runs:
         word = word.lower()
         pieces = -(-len(word) // _LONGEST)
         words += [word] if pieces == 1 else [word[len(word) * i // pieces : len(word) * (i + 1) // pieces] for i in range(pieces)]
@@ -63,6 +69,30 @@ def _feature_table(words: list[str]) -> np.ndarray:
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, step: np.ndarray) -> np.ndarray:
     """Label probabilities of every word. scores: chains x words x labels, above zero; step: labels x labels."""
+    forward, backward = _passes(scores, lengths, step)
+    both = forward * backward
+    return both / both.sum(2, keepdims=True)
+
+
+def expected_steps(scores: np.ndarray, lengths: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Label probabilities as above, and how often each label is expected to follow each other one."""
+    forward, backward = _passes(scores, lengths, step)
+    total = np.zeros_like(step)
+    for t in range(scores.shape[1] - 1):
+        after = scores[:, t + 1] * backward[:, t + 1]
+        share = (t + 1 < lengths) / ((forward[:, t] @ step) * after).sum(1)
+        total += step * ((forward[:, t] * share[:, None]).T @ after)
+    both = forward * backward
+    return both / both.sum(2, keepdims=True), total
+
+
+def step_slope(seen: np.ndarray, expected: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """The slope of the log-likelihood by the logits of ``step``, whose rows are shares."""
+    missing = seen - expected
+    return missing - step * missing.sum(1, keepdims=True)
+
+
+def _passes(scores: np.ndarray, lengths: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n, longest, labels = scores.shape
     forward, backward = np.empty_like(scores), np.ones_like(scores)
     now = np.full((n, labels), 1 / labels)
@@ -74,8 +104,7 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, step: np.ndarray)
         later = (backward[:, t + 1] * scores[:, t + 1]) @ step.T
         later /= later.sum(1, keepdims=True)
         backward[:, t] = np.where((t + 1 < lengths)[:, None], later, 1)
-    both = forward * backward
-    return both / both.sum(2, keepdims=True)
+    return forward, backward
 
 
 @dataclass
@@ -127,29 +156,37 @@ def fit(rows: list[tuple[str, list[str]]], turns: int = 40, rate: float = 0.3) -
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for _, chain in rows for w in chain))}
     table = _feature_table(list(vocabulary))
     lengths = np.array([len(chain) for _, chain in rows])
-    inside = np.arange(CHAIN) < lengths[:, None]
+    of_chain = np.array([languages.index(lang) for lang, _ in rows])
     at = np.array([vocabulary[w] for _, chain in rows for w in chain])
-    gold = np.repeat([languages.index(lang) for lang, _ in rows], lengths)
-    truth = np.eye(count)[gold]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    batch = max(1, _BATCH // (CHAIN * count))
     weights, change = np.zeros((TABLE, count)), np.full((count, count), -2.0) + 2 * np.eye(count)
     seen_w, seen_c = np.full_like(weights, 1e-2), np.full_like(change, 1e-2)
-    stays = np.bincount([languages.index(lang) for lang, _ in rows], lengths - 1, count)
+    # The given labels never change in a chain.
+    stays = np.diag(np.bincount(of_chain, lengths - 1, count))
     for _ in range(turns):
-        raw = weights[table].sum(1)
-        scores = np.ones((len(rows), CHAIN, count))
-        scores[inside] = (np.exp(raw - raw.max(1, keepdims=True)) + 1e-9)[at]
+        raw = sum(weights[table[:, i]] for i in range(_FEATURES))
+        of_word = np.exp(raw - raw.max(1, keepdims=True)) + 1e-9
         step = np.exp(change) / np.exp(change).sum(1, keepdims=True)
-        found = forward_backward(scores, lengths, step)
-        wrong = truth - found[inside]
-        by_word = np.stack([np.bincount(at, wrong[:, k], len(vocabulary)) for k in range(count)], 1)
+        by_word, steps = np.zeros((len(vocabulary), count)), np.zeros_like(change)
+        for first in range(0, len(rows), batch):
+            some = slice(first, first + batch)
+            words = at[ends[first] : ends[min(first + batch, len(rows))]]
+            inside = np.arange(CHAIN) < lengths[some, None]
+            scores = np.ones((len(inside), CHAIN, count))
+            scores[inside] = of_word[words]
+            found, expected = expected_steps(scores, lengths[some], step)
+            wrong = -found[inside]
+            wrong[np.arange(len(words)), np.repeat(of_chain[some], lengths[some])] += 1
+            for k in range(count):
+                by_word[:, k] += np.bincount(words, wrong[:, k], len(vocabulary))
+            steps += expected
         slope = np.stack([np.bincount(table.ravel(), np.repeat(by_word[:, k], _FEATURES), TABLE) for k in range(count)], 1)
         slope = slope / len(rows) - 1e-5 * weights
         slope[0] = 0
         seen_w += slope * slope
         weights += rate * slope / np.sqrt(seen_w)
-        # Expected changes between neighbours, against the given labels, which never change in a chain.
-        pairs = np.einsum("ntk,ntl->kl", found[:, :-1] * inside[:, 1:, None], found[:, 1:])
-        turn = (np.diag(stays) - pairs) / len(at)
+        turn = step_slope(stays, steps, step) / len(at)
         seen_c += turn * turn
         change += 0.1 * turn / np.sqrt(seen_c)
     step = np.exp(change) / np.exp(change).sum(1, keepdims=True)

@@ -22,6 +22,34 @@ def test_forward_backward_equals_summing_all_paths():
     assert got == pytest.approx(expected / expected.sum(1, keepdims=True))
 
 
+def test_transition_slope_equals_small_changes():
+    rng = np.random.default_rng(1)
+    scores, lengths, logits = rng.random((3, 4, 3)) + 0.1, np.array([4, 2, 1]), rng.standard_normal((3, 3))
+    gold = [[0, 0, 1, 2], [2, 1], [1]]
+    shares = lambda x: np.exp(x) / np.exp(x).sum(1, keepdims=True)
+
+    def likelihood(logits):
+        step, total = shares(logits), 0
+        for chain, labels in zip(scores, gold, strict=True):
+            mass = lambda path: np.prod([chain[t, k] for t, k in enumerate(path)]) * np.prod([step[a, b] for a, b in itertools.pairwise(path)])
+            total += np.log(mass(labels) / sum(mass(p) for p in itertools.product(range(3), repeat=len(labels))))
+        return total
+
+    seen = np.zeros((3, 3))
+    for labels in gold:
+        for a, b in itertools.pairwise(labels):
+            seen[a, b] += 1
+    slope = language_id.step_slope(seen, language_id.expected_steps(scores, lengths, shares(logits))[1], shares(logits))
+    for at in np.ndindex(3, 3):
+        moved = np.zeros((3, 3))
+        moved[at] = 1e-5
+        assert slope[at] == pytest.approx((likelihood(logits + moved) - likelihood(logits - moved)) / 2e-5, abs=1e-6)
+
+
+def test_only_letters_make_words():
+    assert language_id.words_of("½ ² Ⅷ ٣ _ x²y Été") == ["x", "y", "été"]
+
+
 def _made_up(parts, rng, words):
     return " ".join("".join(rng.choice(parts) for _ in range(3)) for _ in range(words))
 
