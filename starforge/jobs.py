@@ -29,7 +29,7 @@ from starforge.operators.reshape import stack_distinct
 from starforge.operators.reshape import unpivot_roles as unpivot_roles_op
 from starforge.operators.sample import sample_fraction as sample_op
 from starforge.operators.sample import split_complement as split_op
-from starforge.plans import matches, prestige, relational, reports, single_source, star, warehouse
+from starforge.plans import matches, prestige, relational, reports, rollup, scores, single_source, star, warehouse
 from starforge.plans.explore import explore, show_exploration
 from starforge.session import checkpoint_root, run_folder
 from starforge.sources.loads import GrowingTables
@@ -594,3 +594,15 @@ def player_rank_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 def tournament_round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tournament edition and round: matches, average minutes, five-set share, aces."""
     return reports.tournament_round_summary(_staging(spark, data_dir))
+
+
+def match_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of both sources, one row per set."""
+    return scores.match_sets(_staging(spark, data_dir))
+
+
+def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of all facts at every pair of a place level and a time level."""
+    src = _sources(spark, data_dir)
+    dims = star.build_dimensions(src)
+    return rollup.hierarchy_rollup(star.keyed_fact_rows(star.staging_rows(src), dims), dims["dim_tournament"], dims["dim_date"])
