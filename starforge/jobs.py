@@ -29,7 +29,7 @@ from starforge.operators.reshape import stack_distinct
 from starforge.operators.reshape import unpivot_roles as unpivot_roles_op
 from starforge.operators.sample import sample_fraction as sample_op
 from starforge.operators.sample import split_complement as split_op
-from starforge.plans import matches, prestige, relational, reports, rollup, scores, single_source, star, warehouse
+from starforge.plans import forecast, matches, prestige, relational, reports, rollup, scores, single_source, star, warehouse
 from starforge.plans.explore import explore, show_exploration
 from starforge.session import checkpoint_root, run_folder
 from starforge.sources.loads import GrowingTables
@@ -127,6 +127,18 @@ def preprocess_raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.rows
 
 
+def rejected_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw matches that cleaning drops or cannot read, with the reason, stored in a table of their own."""
+    rejected = matches.rejected_matches(
+        _raw(spark, data_dir),
+        read_table(spark, data_dir, "venue_lookup"),
+        read_table(spark, data_dir, "ioc_countries"),
+    )
+    store = open_store(spark, f"rejected_{_short_name(data_dir)}")
+    store.overwrite("rejected_matches", rejected)
+    return store.read("rejected_matches")
+
+
 def filter_exclude_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return _level_filtered(spark, data_dir)
 
@@ -454,6 +466,11 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return chk.row_count_check(star.expected_fact_rows(src), fact)
 
 
+def star_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tournament, why the database's matches give fewer or more facts than two each."""
+    return star.star_loss_report(_sources(spark, data_dir))
+
+
 def check_null_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _sources(spark, data_dir)
     fact = star.keyed_fact_rows(star.staging_rows(src), star.build_dimensions(src))
@@ -586,6 +603,11 @@ def player_prestige(spark: SparkSession, data_dir: str) -> DataFrame:
     return prestige.player_prestige(_staging(spark, data_dir))
 
 
+def match_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast winners of the latest season; the model that earlier seasons taught is kept in a new run folder."""
+    return forecast.match_forecast(_staging(spark, data_dir), run_folder(spark, "forecast-model"))
+
+
 def player_rank_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and date: best rank held, rank points, best rank so far and change."""
     return reports.player_rank_trajectory(_staging(spark, data_dir))

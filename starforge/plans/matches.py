@@ -12,13 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import readable_date
 from starforge.operators.clean import (
+    date_fault,
     drop_incomplete_rows,
+    exact_medians,
     exclude_value,
     fill_defaults,
+    id_fault,
     impute_median,
-    normalize_id,
-    parse_compact_date,
+    missing,
+    readable_id,
+    unless_fault,
 )
 from starforge.operators.lookup import decode_codes, lookup_enrich
 from starforge.operators.profile import duplicate_row_count, shape
@@ -44,6 +49,7 @@ MISSING_DEFAULTS = {
 HEIGHT_COLUMNS = ["winner_ht", "loser_ht"]
 AGE_COLUMNS = ["winner_age", "loser_age"]
 CLEAN_COLUMNS = CLEAN_MATCHES.fieldNames()
+REJECTED_KEYS = ["tourney_id", "tourney_date", "match_num", "winner_id", "loser_id"]
 
 # The order that stands for "first" among match rows: these keys, then every
 # other column in stored order as tie-breakers.
@@ -59,6 +65,15 @@ def without_team_cup(raw: DataFrame) -> DataFrame:
     return exclude_value(raw, "tourney_level", TEAM_CUP_LEVEL)
 
 
+def _completed(rows: DataFrame, medians: DataFrame, venues: DataFrame, countries: DataFrame) -> DataFrame:
+    """Parse the ids and dates of raw rows, NULL where they cannot be read, and add defaults, medians and names."""
+    rows = rows.withColumns({"tourney_id": readable_id(F.col("tourney_id")), "tourney_date": readable_date("tourney_date")})
+    rows = fill_defaults(rows.drop(*AGE_COLUMNS), MISSING_DEFAULTS)
+    rows = impute_median(rows, HEIGHT_COLUMNS, medians)
+    rows = lookup_enrich(rows, venues, "tourney_name", ["tourney_city", "tourney_country"])
+    return decode_codes(rows, countries, {"winner_ioc": "winner_country", "loser_ioc": "loser_country"})
+
+
 def clean_matches(raw: DataFrame, venues: DataFrame, countries: DataFrame) -> DataFrame:
     """Clean and enrich raw match rows into complete rows (see module notes).
 
@@ -68,15 +83,34 @@ def clean_matches(raw: DataFrame, venues: DataFrame, countries: DataFrame) -> Da
     invalid ``YYYYMMDD`` date stops the job.
     """
     rows = without_team_cup(raw)
-    rows = normalize_id(rows, "tourney_id")
-    rows = parse_compact_date(rows, "tourney_date")
-    rows = fill_defaults(rows, MISSING_DEFAULTS)
-    rows = rows.drop(*AGE_COLUMNS)
-    rows = impute_median(rows, HEIGHT_COLUMNS)
-    rows = lookup_enrich(rows, venues, "tourney_name", ["tourney_city", "tourney_country"])
-    rows = decode_codes(rows, countries, {"winner_ioc": "winner_country", "loser_ioc": "loser_country"})
-    rows = rows.select(*CLEAN_COLUMNS)
-    return drop_incomplete_rows(rows)
+    # The pass that counts the heights for their medians checks every id and date as well.
+    fault = F.coalesce(id_fault("tourney_id"), date_fault("tourney_date"))
+    first = HEIGHT_COLUMNS[0]
+    medians = exact_medians(rows.withColumn(first, unless_fault(F.col(first), fault)), HEIGHT_COLUMNS)
+    return drop_incomplete_rows(_completed(rows, medians, venues, countries).select(*CLEAN_COLUMNS))
+
+
+def rejected_matches(raw: DataFrame, venues: DataFrame, countries: DataFrame) -> DataFrame:
+    """The raw rows that :func:`clean_matches` drops or cannot read, each with its reason.
+
+    ``reason`` is ``team cup``, ``unreadable`` (tournament id or date) or ``incomplete``.
+    ``fault_columns`` lists the cleaned columns without a value, none for the team cup.
+    """
+    written = F.struct(*REJECTED_KEYS)
+    cup = raw.where(F.col("tourney_level") == TEAM_CUP_LEVEL).select(
+        *REJECTED_KEYS, F.lit("team cup").alias("reason"), F.array().cast("array<string>").alias("fault_columns")
+    )
+    rows = without_team_cup(raw)
+    unreadable = F.coalesce(id_fault("tourney_id"), date_fault("tourney_date")).isNotNull()
+    told = rows.withColumns({"_written": written, "_unreadable": unreadable})
+    done = _completed(told, exact_medians(rows, HEIGHT_COLUMNS), venues, countries)
+    faults = F.array_compact(F.array(*[F.when(missing(done, c), F.lit(c)) for c in CLEAN_COLUMNS]))
+    rest = done.select(
+        "_written.*",
+        F.when(F.col("_unreadable"), "unreadable").otherwise("incomplete").alias("reason"),
+        faults.alias("fault_columns"),
+    )
+    return cup.unionByName(rest.where(F.size("fault_columns") > 0))
 
 
 @dataclass

@@ -418,3 +418,35 @@ def expected_fact_rows(src: Sources) -> DataFrame:
     db = src.match.agg(F.count(F.lit(1)).alias("n"))
     batch = src.batch.agg(F.count(F.lit(1)).alias("b"))
     return db.select((2 * (F.col("n") + batch.scalar())).cast("long").alias("expected"))
+
+
+def star_loss_report(src: Sources) -> DataFrame:
+    """Per tournament of the database's matches: why its facts are fewer or more than two per match.
+
+    Every stats row that is no fact is counted under one cause, the first that applies: its
+    tournament is not found, or its player. ``n_no_stats`` counts the stats rows that do not exist
+    (negative if there are too many), so the three causes add up to ``expected - facts``.
+    """
+    match = src.match.select(F.col("id").alias("m_id"), "tournament_fk")
+    player = src.player.select(F.col("id").alias("p_id"))
+    found = src.tournament.select(F.col("id").alias("t_id"))
+    stats = (
+        src.player_match_stats.select("match_fk", "player_fk")
+        .join(match, F.col("match_fk") == F.col("m_id"))
+        .join(player, F.col("player_fk") == F.col("p_id"), "left")
+    )
+    rows = match.select("tournament_fk", F.lit(1).alias("match"), F.lit(0).alias("stats"), F.lit(0).alias("named")).unionByName(
+        stats.select("tournament_fk", F.lit(0).alias("match"), F.lit(1).alias("stats"), F.col("p_id").isNotNull().cast("int").alias("named"))
+    )
+    totals = rows.groupBy("tournament_fk").agg(*[F.sum(c).alias(c) for c in ("match", "stats", "named")])
+    known, none = F.col("t_id").isNotNull(), F.lit(0).cast("long")
+    return totals.join(found, F.col("tournament_fk") == F.col("t_id"), "left").select(
+        F.col("tournament_fk").alias("tournament_id"),
+        known.alias("tournament_found"),
+        F.col("match").alias("matches"),
+        (2 * F.col("match")).alias("expected"),
+        F.when(known, F.col("named")).otherwise(none).alias("facts"),
+        (2 * F.col("match") - F.col("stats")).alias("n_no_stats"),
+        F.when(known, none).otherwise(F.col("stats")).alias("n_no_tournament"),
+        F.when(known, F.col("stats") - F.col("named")).otherwise(none).alias("n_no_player"),
+    )

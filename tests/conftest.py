@@ -54,6 +54,8 @@ def _norm(value):
         if math.isnan(value):
             return "NaN"
         return round(value, 6)
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     if isinstance(value, Decimal):
         return round(float(value), 6)
     return value

@@ -7,7 +7,7 @@ from starforge import jobs
 from starforge.operators.clean import exact_medians, impute_median
 from starforge.operators.lookup import DuplicateLookupKey, decode_codes, lookup_enrich
 from starforge.operators.profile import duplicate_row_count, null_counts
-from starforge.plans.matches import clean_matches, without_team_cup
+from starforge.plans.matches import clean_matches, rejected_matches, without_team_cup
 from starforge.sources.schemas import IOC_COUNTRIES, RAW_MATCHES, VENUE_LOOKUP
 
 
@@ -151,3 +151,34 @@ def test_a_bad_value_fails_a_count_too(spark, tmp_path, job, row):
     rows.write.parquet(f"{tmp_path}/raw_matches.parquet")
     with pytest.raises(Exception, match="not an integer|not a valid"):
         job(spark, str(tmp_path)).count()
+
+
+def test_rejected_rows_carry_their_reason_and_columns(spark, lookups):
+    raw = spark.createDataFrame(
+        [
+            raw_row(),
+            raw_row(match_num=2, tourney_level="D", tourney_id="DC-X", score=None),
+            raw_row(match_num=3, tourney_id="2000-X1", winner_hand=None),
+            raw_row(match_num=4, tourney_date=20001340),
+            raw_row(match_num=5, tourney_name="Elsewhere", loser_ioc="ZZZ", winner_ht=None, winner_seed=None),
+            raw_row(match_num=6, minutes=None),
+            raw_row(match_num=6, minutes=None),
+        ],
+        RAW_MATCHES,
+    )
+    found = sorted((r.match_num, r.tourney_id, r.reason, r.fault_columns) for r in rejected_matches(raw, *lookups).collect())
+    assert found == [
+        (2, "DC-X", "team cup", []),
+        (3, "2000-X1", "unreadable", ["tourney_id", "winner_hand"]),
+        (4, "2000-0001", "unreadable", ["tourney_date"]),
+        (5, "2000-0001", "incomplete", ["tourney_country", "tourney_city", "loser_country"]),
+        (6, "2000-0001", "incomplete", ["minutes"]),
+        (6, "2000-0001", "incomplete", ["minutes"]),
+    ]
+
+
+def test_without_heights_every_row_is_rejected(spark, lookups):
+    raw = spark.createDataFrame([raw_row(loser_ht=None)], RAW_MATCHES)
+    assert clean_matches(raw, *lookups).count() == 0
+    assert [r.fault_columns for r in rejected_matches(raw, *lookups).collect()] == [["loser_ht"]]
+    assert rejected_matches(raw.limit(0), *lookups).count() == 0
