@@ -122,6 +122,20 @@ def test_isolated_pairs_are_found_in_a_large_table(spark):
     assert found >= 0.999 * 8000
 
 
+def test_isolated_pairs_are_found_among_vectors_that_resemble_each_other(spark):
+    rng = np.random.default_rng(7)
+    # All vectors share one direction, so that two ordinary ones have a cosine near 0.8.
+    one, other = rng.standard_normal((2, 30_000, 64))
+    one = math.sqrt(0.8) * np.eye(64)[0] + math.sqrt(0.2) * one / np.linalg.norm(one, axis=1, keepdims=True)
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other *= math.sqrt(1 - 0.951**2) / np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = np.concatenate([one, (0.951 * one + other)[:1000]])
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), 64).cast(pa.list_(pa.float64()))})
+    found = vector_links(spark.createDataFrame(table)).where("n_links > 0").count()
+    assert found >= 0.99 * 2000
+
+
 def test_neighbours_across_partitions_are_compared(spark, monkeypatch):
     # One pass, and partitions of fewer rows than a window.
     monkeypatch.setattr(vector_dedup, "passes_for", lambda count, threshold: 1)
