@@ -27,8 +27,9 @@ def defeats(staging: DataFrame) -> DataFrame:
 def player_prestige(staging: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Per player: ``wins``, ``losses`` and ``prestige``, each within a relative ``tolerance`` of its exact value.
 
-    One round passes prestige along the distinct pairs of players. Only three sums of each round reach
-    the driver; they tell when the rest of all rounds to come cannot change any value by more than the tolerance.
+    One round passes prestige along the distinct pairs of players. Players are joined by key, never broadcast, so only
+    three sums of each round reach the driver, however many players there are. These sums tell when the rest of all
+    rounds to come cannot change any value by more than the tolerance.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1: {damping}")
@@ -45,12 +46,13 @@ def player_prestige(staging: DataFrame, damping: float = DAMPING, tolerance: flo
         return held
     spread = unbeaten / count
     while True:
-        passed = pairs.join(held.where("losses > 0").select(F.col("player_id").alias("loser"), (F.col("prestige") / F.col("losses")).alias("each")), "loser")
+        share = held.where("losses > 0").select(F.col("player_id").alias("loser"), (F.col("prestige") / F.col("losses")).alias("each"))
+        passed = pairs.join(share.hint("merge"), "loser")
         gained = passed.groupBy(F.col("winner").alias("player_id")).agg(F.sum(F.col("n") * F.col("each")).alias("gained"))
         new = (1 - damping + damping * spread) / count + damping * F.coalesce("gained", F.lit(0.0))
         settled = Observation()
         after = (
-            held.join(gained, "player_id", "left")
+            held.join(gained.hint("merge"), "player_id", "left")
             .select("player_id", "wins", "losses", new.alias("prestige"), F.abs(new - F.col("prestige")).alias("moved"))
             .observe(
                 settled,

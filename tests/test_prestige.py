@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from starforge.plans import prestige
 from starforge.plans.prestige import player_prestige
+from starforge.sources.store import materialize
 
 SCHEMA = "player_id long, opponent_player_id long, is_winner int"
 
@@ -38,3 +40,16 @@ def test_equals_the_exact_solution(spark, damping):
 
 def test_without_matches(spark):
     assert player_prestige(spark.createDataFrame([(1, 1, 1), (1, None, 1), (1, 2, 0)], SCHEMA)).count() == 0
+
+
+def test_sends_no_players_to_the_driver(spark, monkeypatch):
+    plans = []
+
+    def kept(df, label):
+        plans.append((label, df._jdf.queryExecution().executedPlan().toString()))
+        return materialize(df, label)
+
+    monkeypatch.setattr(prestige, "materialize", kept)
+    player_prestige(spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 1), (1, 3, 1)], SCHEMA))
+    rounds = [plan for label, plan in plans if label == "prestige"]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
