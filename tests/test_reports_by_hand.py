@@ -1,5 +1,6 @@
 """Set rows and hierarchy totals on rows written by hand."""
 
+from starforge.plans import rollup
 from starforge.plans.rollup import hierarchy_rollup
 from starforge.plans.scores import match_sets
 
@@ -34,3 +35,13 @@ def test_totals_at_each_level(spark):
     for r in rows:
         levels[r.place_level, r.time_level] = levels.get((r.place_level, r.time_level), 0) + r.player_rows
     assert len(levels) == 25 and set(levels.values()) == {5}
+
+
+def test_more_facts_make_more_tasks_for_the_totals(spark, monkeypatch):
+    monkeypatch.setattr(rollup, "ROWS_PER_TASK", 10)
+    tournament = spark.createDataFrame([(1, "Europe", "A", "x", "Open")], "tournament_tk long, region string, country_name string, city string, name string")
+    date = spark.createDataFrame([(1, 2000, 1, 1, 3)], "date_tk long, year int, quarter int, month int, day int")
+    fact = spark.range(1, 101).selectExpr("1L as tournament_tk", "1L as date_tk", "nullif(id, 7) as player_tk", "1 as ace", "2 as minutes")
+    found = hierarchy_rollup(fact, tournament, date)
+    assert "spread" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 11), REPARTITION_BY_NUM" in plan
+    assert {tuple(r)[-4:] for r in found.collect()} == {(100, 99, 100, 100.0)}
