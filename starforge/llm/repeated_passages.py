@@ -38,6 +38,8 @@ LENGTH = 50
 GRAM = 26
 # Suffixes that are hashed at once.
 PIECE = 1 << 16
+# Texts whose repeated passages are cut out at once.
+ROWS = 1000
 # Bits of the table of shared samples.
 TABLE_BITS = 1 << 27
 _BASE = 0x9E3779B97F4A7C15
@@ -53,15 +55,6 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
-def _window_hashes(data: np.ndarray, *lengths: int) -> Iterator[np.ndarray]:
-    """For each length, a 64-bit hash of that many bytes from each position on, from one running sum."""
-    up, down = _powers(1 << int(len(data)).bit_length())
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * up[: len(data)], out=total[1:])
-    for length in lengths:
-        yield mix((total[length:] - total[:-length]) * down[: len(data) - length + 1])
-
-
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each ``width`` neighbouring values."""
     size = 1
@@ -72,11 +65,25 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
+@dataclass
+class Runs:
+    """Neighbouring suffixes with one sample: where each run begins, how many suffixes it has, its text's row and its sample."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    rows: np.ndarray
+    samples: np.ndarray
+
+    def only(self, kept: np.ndarray) -> Runs:
+        return Runs(self.starts[kept], self.sizes[kept], self.rows[kept], self.samples[kept])
+
+
 @dataclass
 class Suffixes:
     """The suffixes of some pieces of text that have ``length`` bytes or more.
 
-    A piece is a stretch of one text: ``rows`` and ``offsets`` say of which one and from where on.
+    A piece is a stretch of one text: ``rows`` and ``offsets`` say of which one and from where on. A suffix is known by
+    its place in the joined pieces.
     """
 
     rows: np.ndarray
@@ -86,26 +93,39 @@ class Suffixes:
     length: int
 
     def __post_init__(self):
-        sizes = np.diff(np.append(self.begins, len(self.data))) - self.length + 1
-        self.piece = np.repeat(np.arange(len(sizes)), sizes)
-        # Where each suffix begins in the joined pieces.
-        self.at = np.arange(len(self.piece)) + (self.piece * (self.length - 1))
-
-    def samples(self) -> np.ndarray:
-        (grams,) = _window_hashes(self.data, GRAM)
-        return _least(grams, self.length - GRAM + 1)[self.at]
-
-    def hashes_and_samples(self) -> tuple[np.ndarray, np.ndarray]:
-        hashes, grams = _window_hashes(self.data, self.length, GRAM)
-        return hashes[self.at], _least(grams, self.length - GRAM + 1)[self.at]
-
-    def runs(self, hashes: np.ndarray, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each run begins among the suffixes, how many it has, and one hash for all of them."""
-        first = np.concatenate([[True], (samples[1:] != samples[:-1]) | (self.piece[1:] != self.piece[:-1])])
+        # After these places, a piece has no suffix left.
+        self.ends = np.append(self.begins[1:], len(self.data)) - self.length + 1
+        up, self.down = _powers(1 << int(len(self.data)).bit_length())
+        self.total = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_VALUES[self.data] * up[: len(self.data)], out=self.total[1:])
+
+    def hashes(self, places: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """A 64-bit hash of the bytes from each place on, from one running sum."""
+        return mix((self.total[places + sizes] - self.total[places]) * self.down[places])
+
+    def all_hashes(self, size: int) -> np.ndarray:
+        """The same for every place, those across two pieces too."""
+        found = self.total[size:] - self.total[:-size]
+        found *= self.down[: len(found)]
+        return mix(found)
+
+    def piece_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.begins, places, "right") - 1
+
+    def runs(self) -> Runs:
+        samples = _least(self.all_hashes(GRAM), self.length - GRAM + 1)
+        first = np.ones(len(samples), bool)
+        np.not_equal(samples[1:], samples[:-1], out=first[1:])
+        first[self.begins] = True
+        first[self.ends[:-1]] = True
         starts = np.flatnonzero(first)
-        sizes = np.diff(np.append(starts, len(samples)))
-        place = np.arange(len(samples)) - np.repeat(starts, sizes)
-        return starts, sizes, mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * np.uint64(_BASE)), starts))
+        piece = self.piece_of(starts)
+        found = Runs(starts, np.diff(starts, append=len(samples)), self.rows[piece], samples[starts])
+        return found.only(starts < self.ends[piece])
+
+    def content(self, runs: Runs) -> np.ndarray:
+        """One hash for all suffixes of each run."""
+        return self.hashes(runs.starts, runs.sizes + (self.length - 1))
 
 
 def suffix_pieces(texts: pa.Array, length: int, size_of_piece: int) -> Iterator[Suffixes]:
@@ -136,10 +156,11 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def _distinct(rows: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
     """The places of one of each group of equal entries."""
-    order = np.lexsort((*hashes, rows))
+    order = np.argsort(_in_row(rows, sum(hashes)))
     changed = np.zeros(max(0, len(order) - 1), bool)
     for values in (rows, *hashes):
-        changed |= values[order][1:] != values[order][:-1]
+        values = values[order]
+        changed |= values[1:] != values[:-1]
     return order[np.concatenate([np.ones(min(1, len(order)), bool), changed])]
 
 
@@ -147,12 +168,9 @@ def _samples(length: int, piece: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for suffixes in suffix_pieces(batch.column(1).cast(pa.binary()), length, piece):
-                samples = suffixes.samples()
-                rows = suffixes.rows[suffixes.piece]
-                first = np.flatnonzero(np.concatenate([[True], (samples[1:] != samples[:-1]) | (rows[1:] != rows[:-1])]))
-                rows, samples = rows[first], samples[first]
-                one = _distinct(rows, samples)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[one])), _signed(samples[one])], ["id", "sample"])
+                runs = suffixes.runs()
+                one = _distinct(runs.rows, runs.samples)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(runs.rows[one])), _signed(runs.samples[one])], ["id", "sample"])
 
     return run
 
@@ -163,12 +181,11 @@ def _runs(length: int, piece: int, shared: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for suffixes in suffix_pieces(batch.column(1).cast(pa.binary()), length, piece):
-                hashes, samples = suffixes.hashes_and_samples()
-                starts, _, content = suffixes.runs(hashes, samples)
-                kept = np.flatnonzero(bit_table.may_hold(shared, samples[starts]))
-                rows, samples, content = suffixes.rows[suffixes.piece[starts[kept]]], samples[starts[kept]], content[kept]
-                one = _distinct(rows, samples, content)
-                columns = [batch.column(0).take(pa.array(rows[one])), _signed(samples[one]), _signed(content[one])]
+                runs = suffixes.runs()
+                runs = runs.only(bit_table.may_hold(shared, runs.samples))
+                content = suffixes.content(runs)
+                one = _distinct(runs.rows, runs.samples, content)
+                columns = [batch.column(0).take(pa.array(runs.rows[one])), _signed(runs.samples[one]), _signed(content[one])]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "sample", "run"])
 
     return run
@@ -180,12 +197,31 @@ class Listed:
     def __init__(self, lists: pa.Array):
         sizes = pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         self.bounds = np.concatenate([[0], np.cumsum(sizes)])
-        hashes = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-        self.keys = _in_row(np.repeat(np.arange(len(lists)), sizes), hashes)
+        self.hashes = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        self.keys = _in_row(np.repeat(np.arange(len(lists)), sizes), self.hashes)
+
+    def near(self, rows: np.ndarray) -> slice:
+        """What is listed from the first to the last of ``rows``, which ascend."""
+        return slice(self.bounds[rows[0]], self.bounds[rows[-1] + 1])
+
+    def places(self, suffixes: Suffixes) -> np.ndarray:
+        """Where the suffixes are whose hash is in the list of their text."""
+        near = self.hashes[self.near(suffixes.rows)]
+        if not len(near):
+            return np.zeros(0, np.int64)
+        # Most hashes are told from all listed ones by 16 bits.
+        hashes = suffixes.all_hashes(suffixes.length)
+        ends = np.zeros(1 << 16, bool)
+        ends[near.astype(np.uint16)] = True
+        places = np.flatnonzero(ends[hashes.astype(np.uint16)])
+        piece = suffixes.piece_of(places)
+        inside = places < suffixes.ends[piece]
+        places, piece = places[inside], piece[inside]
+        return places[self.hold(suffixes.rows[piece], hashes[places])]
 
     def hold(self, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """For each hash, whether the list of its row has it. ``rows`` ascend."""
-        near = self.keys[self.bounds[rows[0]] : self.bounds[rows[-1] + 1]]
+        near = self.keys[self.near(rows)] if len(rows) else []
         return np.isin(_in_row(rows, hashes), near) if len(near) else np.zeros(len(rows), bool)
 
 
@@ -201,10 +237,12 @@ def _single_suffixes(length: int, piece: int):
         for batch in batches:
             listed = Listed(batch.column(2))
             for suffixes in suffix_pieces(batch.column(1).cast(pa.binary()), length, piece):
-                hashes, samples = suffixes.hashes_and_samples()
-                starts, sizes, content = suffixes.runs(hashes, samples)
-                opened = np.repeat(listed.hold(suffixes.rows[suffixes.piece[starts]], content), sizes)
-                rows, hashes = suffixes.rows[suffixes.piece[opened]], hashes[opened]
+                runs = suffixes.runs()
+                runs = runs.only(listed.hold(runs.rows, suffixes.content(runs)))
+                rows = np.repeat(runs.rows, runs.sizes)
+                # Each run's places follow each other.
+                before = np.cumsum(runs.sizes) - runs.sizes
+                hashes = suffixes.hashes(np.arange(len(rows)) + np.repeat(runs.starts - before, runs.sizes), length)
                 one = _distinct(rows, hashes)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[one])), _signed(hashes[one])], ["id", "suffix"])
 
@@ -215,16 +253,16 @@ def _repeated_bytes(texts: pa.Array, runs: Listed, single: Listed, length: int,
     """For each text with a repeated suffix, which of its bytes such suffixes cover."""
     covered: dict[int, np.ndarray] = {}
     for suffixes in suffix_pieces(texts, length, piece):
-        hashes, samples = suffixes.hashes_and_samples()
-        starts, sizes, content = suffixes.runs(hashes, samples)
-        rows = suffixes.rows[suffixes.piece]
-        repeated = np.repeat(runs.hold(rows[starts], content), sizes) | single.hold(rows, hashes)
+        found = suffixes.runs()
+        found = found.only(runs.hold(found.rows, suffixes.content(found)))
+        alone = single.places(suffixes)
         edges = np.zeros(len(suffixes.data) + 1, np.int32)
-        edges[suffixes.at[repeated]] += 1
-        edges[suffixes.at[repeated] + length] -= 1
+        for starts, sizes in ((found.starts, found.sizes), (alone, 1)):
+            edges[starts] += 1
+            edges[starts + sizes + (length - 1)] -= 1
         gone = np.cumsum(edges)[:-1] > 0
         ends = np.append(suffixes.begins[1:], len(gone))
-        for i in np.unique(suffixes.piece[repeated]):
+        for i in np.unique(suffixes.piece_of(np.concatenate([found.starts, alone]))):
             row, offset, part = int(suffixes.rows[i]), suffixes.offsets[i], gone[suffixes.begins[i] : ends[i]]
             if row not in covered:
                 covered[row] = np.zeros(len(texts[row].as_buffer()), bool)
@@ -234,7 +272,8 @@ def _repeated_bytes(texts: pa.Array, runs: Listed, single: Listed, length: int,
 
 def _without(length: int, piece: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # What is left of the texts is built beside them, so a few are taken at a time.
+        for batch in (whole.slice(first, ROWS) for whole in batches for first in range(0, whole.num_rows, ROWS)):
             texts = batch.column(1).cast(pa.binary())
             listed = pc.or_(batch.column(2).is_valid(), batch.column(3).is_valid())
             some = np.flatnonzero(listed.to_numpy(zero_copy_only=False))

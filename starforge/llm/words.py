@@ -36,8 +36,10 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all 64 bits, one to one."""
-    values = (values ^ (values >> np.uint64(32))) * _MIX
-    return values ^ (values >> np.uint64(29))
+    values = values ^ (values >> np.uint64(32))
+    values *= _MIX
+    values ^= values >> np.uint64(29)
+    return values
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from starforge.llm import repeated_passages
 from starforge.llm.repeated_passages import drop_repeated_passages
 
 
@@ -33,3 +36,14 @@ def test_removed_bytes_equal_a_plain_search(spark, piece):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
     nobody = spark.createDataFrame([(None, "x" * 80), (None, "x" * 80)], docs.schema)
     assert [r.n_removed for r in drop_repeated_passages(nobody).collect()] == [0, 0]
+
+
+def test_runs_are_hashed_as_a_whole(monkeypatch):
+    mix, hashed = repeated_passages.mix, []
+    monkeypatch.setattr(repeated_passages, "mix", lambda values: hashed.append(len(values)) or mix(values))
+    text = "".join(random.Random(5).choices("abcdefgh ", k=20_000))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], ["id", "text"])
+    everything = np.full(1 << 10, 255, np.uint8)
+    assert sum(part.num_rows for part in repeated_passages._runs(50, 1 << 16, everything)([batch])) > 1000
+    # One hash for each byte, and few more for each run.
+    assert sum(hashed) < 1.5 * len(text)
