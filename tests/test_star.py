@@ -166,3 +166,13 @@ def test_star_does_not_depend_on_shuffle_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_only_the_earliest_matches_are_compared_by_all_columns(spark):
+    matches = [batch_row(match_num=n, winner_name=f"name {n}", loser_id=100 + n) for n in range(2, 40)]
+    matches += [batch_row(tourney_id=-5, match_num=7, winner_name=name, loser_id=50) for name in ("late", None)]
+    matches += [batch_row(tourney_id=-5, match_num=None, winner_name=name, loser_id=id_) for name, id_ in (("second", 61), ("first", 60))]
+    candidates = star.player_candidates(star.Sources.batch_only(spark, spark.createDataFrame(matches, MATCH_BATCH))).where("player_id = 1")
+    assert sorted(r.name for r in star._earliest(candidates, "player_id").collect()) == ["First", "Second"]
+    src = star.Sources.batch_only(spark, spark.createDataFrame(matches, MATCH_BATCH))
+    assert [r.name for r in star.players(src).where("player_id = 1").collect()] == ["First"]
